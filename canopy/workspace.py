@@ -29,13 +29,15 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable output folder for ``job`` run over the tables in ``tables_dir``.
 
-    The folder name carries a digest of the input path, so rerunning a job on
-    the same input finds its earlier, complete outputs and skips them, while a
-    different input never sees them.
+    The folder name carries a digest of the input path and the library
+    version, so rerunning a job on the same input finds its earlier, complete
+    outputs and skips them, while a different input or release never sees them.
     """
+    from canopy import __version__
+
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return f"{shared_root(spark)}/canopy/{job}/{base}-{tag}"
+    return f"{shared_root(spark)}/canopy-{__version__}/{job}/{base}-{tag}"
 
 
 def _fs_path(spark: SparkSession, path: str):

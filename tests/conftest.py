@@ -28,10 +28,31 @@ def sf0001(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+def _configured_checkpoint_dir() -> str | None:
+    """spark.checkpoint.dir from the installation's spark-defaults.conf, if any."""
+    import pyspark
+
+    home = os.environ.get("SPARK_HOME") or os.path.dirname(pyspark.__file__)
+    conf = os.path.join(os.environ.get("SPARK_CONF_DIR", os.path.join(home, "conf")), "spark-defaults.conf")
+    if not os.path.exists(conf):
+        return None
+    with open(conf) as fh:
+        for line in fh:
+            parts = line.split(None, 1)
+            if len(parts) == 2 and parts[0] == "spark.checkpoint.dir":
+                return parts[1].strip()
+    return None
+
+
 @pytest.fixture(scope="session")
 def spark():
+    builder = SparkSession.builder
+    # Jobs write under spark.checkpoint.dir; give the tests their own folder
+    # when the environment names none.
+    if not _configured_checkpoint_dir():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="canopy-tests-"))
     builder = (
-        SparkSession.builder.master("local[*]")
+        builder.master("local[*]")
         .appName("canopy-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -41,10 +62,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Jobs write under spark.checkpoint.dir; give the tests their own folder
-    # when the environment names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="canopy-tests-"))
     yield session
     session.stop()
 
