@@ -21,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.lines import DECIMAL as _DEC
+from canopy.functions.lines import NONFINITE_NAME as _NAME
 from canopy.functions.lines import field_count, strip_cr, strip_trailing_empty
 from canopy.sources import raw_lines
 from canopy.sources.tables import FEATURES, label_lines, test_lines, train_lines
@@ -200,3 +202,131 @@ def nonfinite_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("is_neg").alias("neg_inf_values"),
     )
     return out.where((F.col("nan_values") + F.col("pos_inf_values") + F.col("neg_inf_values")) > 0)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating the same results over views named train_lines,
+# label_lines and test_lines; the tests compare the jobs with them.
+
+
+
+def _latest_sql(table: str) -> str:
+    return (f"SELECT DISTINCT batch, line_no, text FROM (SELECT *, max(received_at) OVER (PARTITION BY batch) "
+            f"AS latest FROM {table}) WHERE received_at = latest")
+
+
+def _body_sql(t: str) -> str:
+    return rf"regexp_replace(regexp_replace({t}, '\r$', ''), ';+$', '')"
+
+
+def _values_sql(t: str) -> str:
+    return f"list_transform(string_split({_body_sql(t)}, ';'), lambda x: TRY_CAST(trim(x) AS DOUBLE))"
+
+
+def _feature_reason_sql(t: str) -> str:
+    body, vals = _body_sql(t), _values_sql(t)
+    field = f" *({_DEC}|{_NAME}) *"
+    return (
+        rf"CASE WHEN regexp_replace({t}, '\r$', '') = '' THEN 'empty' "
+        f"WHEN (CASE WHEN {body} = '' THEN 0 ELSE len(string_split({body}, ';')) END) <> 180 THEN 'width' "
+        f"WHEN NOT regexp_full_match({body}, '({field};){{179}}{field}') THEN 'not_number' "
+        f"WHEN regexp_matches({body}, '(^|;) *{_NAME} *(;|$)') OR list_max({vals}) = 'inf'::DOUBLE "
+        f"OR list_min({vals}) = '-inf'::DOUBLE THEN 'not_finite' END"
+    )
+
+
+def _label_reason_sql(t: str) -> str:
+    trimmed = rf"trim(regexp_replace({t}, '\r$', ''))"
+    v = f"TRY_CAST({trimmed} AS DOUBLE)"
+    return (
+        rf"CASE WHEN regexp_replace({t}, '\r$', '') = '' THEN 'empty' "
+        f"WHEN NOT regexp_full_match({trimmed}, '({_DEC}|{_NAME})') THEN 'not_number' "
+        f"WHEN regexp_full_match({trimmed}, '{_NAME}') OR isnan({v}) OR isinf({v}) THEN 'not_finite' "
+        f"WHEN {v} NOT IN (0, 1, 2, 3, 4) THEN 'not_class' END"
+    )
+
+
+_CHECKED_TRAINING_SQL = f"""
+WITH f AS ({_latest_sql('train_lines')}), l AS ({_latest_sql('label_lines')}),
+p AS (SELECT coalesce(f.batch, l.batch) AS batch, coalesce(f.line_no, l.line_no) AS line_no,
+             f.text AS ft, l.text AS lt
+      FROM f FULL JOIN l ON f.batch = l.batch AND f.line_no = l.line_no),
+checked AS (
+  SELECT batch, line_no, ft, lt,
+         CASE WHEN ft IS NULL THEN NULL WHEN lt IS NULL THEN 'unpaired' ELSE {_feature_reason_sql('ft')} END
+           AS f_reason,
+         CASE WHEN lt IS NULL THEN NULL WHEN ft IS NULL THEN 'unpaired' ELSE {_label_reason_sql('lt')} END
+           AS l_reason
+  FROM p),
+training AS (
+  SELECT batch, line_no, TRY_CAST(trim(regexp_replace(lt, '\\r$', '')) AS DOUBLE) AS label,
+         {_values_sql('ft')} AS features
+  FROM checked WHERE ft IS NOT NULL AND lt IS NOT NULL AND f_reason IS NULL AND l_reason IS NULL)
+"""
+
+INGEST_TRAINING_SET_SQL = _CHECKED_TRAINING_SQL + "SELECT * FROM training"
+
+BATCH_CLASS_COUNTS_SQL = _CHECKED_TRAINING_SQL + (
+    "SELECT batch, label, count(*)::BIGINT AS n FROM training GROUP BY batch, label")
+
+_CHECKED_TEST_SQL = f"""
+, t AS ({_latest_sql('test_lines')}),
+test_checked AS (SELECT batch, line_no, text, {_feature_reason_sql('text')} AS reason FROM t)
+"""
+
+INGEST_TEST_SET_SQL = _CHECKED_TRAINING_SQL + _CHECKED_TEST_SQL + (
+    f"SELECT batch, line_no, {_values_sql('text')} AS features FROM test_checked WHERE reason IS NULL")
+
+REJECTED_LINES_SQL = _CHECKED_TRAINING_SQL + _CHECKED_TEST_SQL + """
+SELECT 'features' AS source, batch, line_no, f_reason AS reason FROM checked WHERE f_reason IS NOT NULL
+UNION ALL SELECT 'labels', batch, line_no, l_reason FROM checked WHERE l_reason IS NOT NULL
+UNION ALL SELECT 'test', batch, line_no, reason FROM test_checked WHERE reason IS NOT NULL
+"""
+
+BATCH_LINE_COUNTS_SQL = """
+WITH fc AS (SELECT batch, received_at, count(DISTINCT line_no) AS n FROM train_lines GROUP BY ALL),
+f AS (SELECT batch, arg_max(n, received_at) AS lines, count(*) AS copies FROM fc GROUP BY batch),
+lc AS (SELECT batch, received_at, count(DISTINCT line_no) AS n FROM label_lines GROUP BY ALL),
+l AS (SELECT batch, arg_max(n, received_at) AS lines, count(*) AS copies FROM lc GROUP BY batch)
+SELECT coalesce(f.batch, l.batch) AS batch,
+       coalesce(f.lines, 0)::BIGINT AS feature_lines, coalesce(l.lines, 0)::BIGINT AS label_lines,
+       coalesce(f.copies, 0)::INTEGER AS feature_copies, coalesce(l.copies, 0)::INTEGER AS label_copies,
+       (coalesce(f.lines, 0) = coalesce(l.lines, 0) AND coalesce(f.lines, 0) > 0) AS balanced
+FROM f FULL JOIN l ON f.batch = l.batch
+"""
+
+RESENT_BATCHES_SQL = """
+WITH copies AS (
+  SELECT batch, count(DISTINCT received_at)::INTEGER AS copies, min(received_at) AS first_received,
+         max(received_at) AS last_received
+  FROM train_lines GROUP BY batch HAVING count(DISTINCT received_at) >= 2),
+per_line AS (
+  SELECT batch, line_no, count(DISTINCT received_at) AS present, count(DISTINCT text) AS texts
+  FROM train_lines WHERE batch IN (SELECT batch FROM copies) GROUP BY ALL)
+SELECT c.batch, c.copies, c.first_received, c.last_received,
+       count_if(p.texts > 1 OR p.present < c.copies)::BIGINT AS changed_lines
+FROM copies c JOIN per_line p ON c.batch = p.batch
+GROUP BY c.batch, c.copies, c.first_received, c.last_received
+"""
+
+LINE_WIDTH_CHECK_SQL = r"""
+SELECT source, batch, fields::INTEGER AS fields, count(*)::BIGINT AS lines FROM (
+  SELECT source, batch, CASE WHEN t = '' THEN 0 ELSE len(string_split(t, ';')) END AS fields FROM (
+    SELECT 'train' AS source, batch, regexp_replace(text, '\r$', '') AS t FROM train_lines
+    UNION ALL
+    SELECT 'test', batch, regexp_replace(text, '\r$', '') FROM test_lines))
+GROUP BY ALL
+"""
+
+NONFINITE_VALUES_SQL = f"""
+WITH lines AS (SELECT 'train' AS source, text FROM ({_latest_sql('train_lines')})
+               UNION ALL SELECT 'test', text FROM ({_latest_sql('test_lines')})),
+b AS (SELECT source, {_body_sql('text')} AS body FROM lines),
+w AS (SELECT source, string_split(body, ';') AS parts FROM b
+      WHERE body <> '' AND len(string_split(body, ';')) = 180),
+u AS (SELECT source, unnest(range(180)) AS position, lower(trim(unnest(parts))) AS v FROM w)
+SELECT source, position::INTEGER AS position, count_if(v = 'nan')::BIGINT AS nan_values,
+       count_if(v IN ('infinity', '+infinity'))::BIGINT AS pos_inf_values,
+       count_if(v = '-infinity')::BIGINT AS neg_inf_values
+FROM u GROUP BY ALL HAVING count_if(v IN ('nan', 'infinity', '+infinity', '-infinity')) > 0
+"""

@@ -33,11 +33,11 @@ def _norm(v):
         text = v.isoformat()
         # Dates and midnight timestamps compare alike (DuckDB returns DATE as a timestamp).
         return text[:-9] if text.endswith("T00:00:00") else text
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
+    if hasattr(v, "item"):
+        return _norm(v.item())
     return v
 
 
