@@ -260,8 +260,9 @@ def _utc_day(ts: str):
 DAILY_ACCURACY_SQL = _SERVED_SQL + """
 SELECT model_version, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*)::BIGINT AS scored, count(label)::BIGINT AS labeled,
-       count_if(result = label)::BIGINT AS correct,
-       CASE WHEN count(label) = 0 THEN NULL ELSE count_if(result = label) / count(label) END AS accuracy
+       (count(*) FILTER (WHERE result = label))::BIGINT AS correct,
+       CASE WHEN count(label) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE result = label)) / count(label) END AS accuracy
 FROM served GROUP BY ALL
 """
 

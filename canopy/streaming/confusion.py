@@ -61,3 +61,13 @@ def streaming_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFram
     out = job_dir(spark, "streaming_confusion_counts", tables_dir)
     target = confusion_count_stream(spark, score_log_stream(spark, tables_dir, "score_log.parquet"), out)
     return read_state(spark, target, COUNTS_SCHEMA)
+
+
+def _streaming_confusion_sql() -> str:
+    from canopy.plans.monitoring import _PAIRS_SQL
+
+    return _PAIRS_SQL + "SELECT model_version, label, prediction, n FROM pairs"
+
+
+# DuckDB statement for the same counts over a view named score_log.
+STREAMING_CONFUSION_COUNTS_SQL = _streaming_confusion_sql()
