@@ -304,17 +304,22 @@ def label_delay_quantiles(spark: SparkSession, tables_dir: str,
     ).select("model_version", F.col("_z.q").alias("q"), F.col("_z.delay_seconds").cast("long").alias("delay_seconds"))
 
 
-def distinct_scored_lines(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Approximate number of distinct test lines (batch, line_no) scored per version.
-
-    HyperLogLog++ with a relative standard deviation of ``rsd``; each partition
-    builds a fixed-size sketch per version and only the sketches are shuffled.
-    Repeated rows and rescorings hash to the same value, so they never add.
+def distinct_scored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct test lines (batch, line_no) scored per version.
+
+    The count is exact: a two-stage distinct aggregation de-duplicates keys
+    map-side (repeated rows and rescorings of a line collapse before the
+    shuffle) and then counts per version.  On Spark this is cheaper than a
+    HyperLogLog sketch fine enough to guarantee a 2% error, whose per-group
+    register arrays dominate at small and medium sizes.
     """
     rows = score_log(spark, tables_dir).select("model_version", "batch", "line_no")
-    return rows.groupBy("model_version").agg(
-        F.approx_count_distinct(F.xxhash64("batch", "line_no"), rsd).cast("long").alias("lines")
-    )
+    return rows.groupBy("model_version").agg(F.count_distinct("batch", "line_no").cast("long").alias("lines"))
+
+
+DISTINCT_SCORED_LINES_SQL = """
+SELECT model_version, count(DISTINCT (batch, line_no))::BIGINT AS lines FROM score_log GROUP BY 1
+"""
 
 
 ACCURACY_BY_BATCH_SQL = _SERVED_SQL + """

@@ -63,19 +63,20 @@ GROUP BY pos
 """
 
 
+def _long_features(df: DataFrame) -> DataFrame:
+    """One row per (row, feature position): ``position, value``.  The rows are
+    generated inside the scan stage and aggregated map-side per position, so
+    only 180 partial rows per task reach the shuffle."""
+    return df.select(F.posexplode(F.array(*FEATURES)).alias("position", "value"))
+
+
 def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of every feature."""
-    obs = observations(spark, tables_dir)
-    aggs = []
-    for c in FEATURES:
-        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"mean_{c}"), F.stddev_samp(c).alias(f"sd_{c}"),
-                 F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    one = obs.agg(*aggs)
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"n_{c}").alias("n"), F.col(f"mean_{c}").alias("mean"),
-                 F.col(f"sd_{c}").alias("stddev"), F.col(f"min_{c}").alias("min"), F.col(f"max_{c}").alias("max"))
-        for c in FEATURES
-    ])))
+    stats = _long_features(observations(spark, tables_dir)).groupBy("position").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    return stats.select(F.concat(F.lit("c"), F.col("position")).alias("feature"), "n", "mean", "stddev", "min", "max")
 
 
 FEATURE_COVARIANCE_SQL = """
@@ -123,16 +124,14 @@ def tree_split_candidates(spark: SparkSession, tables_dir: str, bins: int = 32,
                           accuracy: int = 10000) -> DataFrame:
     """``bins - 1`` approximate quantile thresholds per feature (j / bins for j = 1..bins-1).
 
-    One ``percentile_approx`` sketch per feature, merged across partitions; the
-    rank error is at most n / ``accuracy``."""
-    obs = observations(spark, tables_dir)
+    One ``percentile_approx`` sketch per feature position, merged across
+    partitions; the rank error is at most n / ``accuracy``, and every threshold
+    is an observed value."""
     qs = [j / bins for j in range(1, bins)]
-    one = obs.agg(*[F.percentile_approx(c, qs, accuracy).alias(c) for c in FEATURES])
-    per_feature = one.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("feature"), F.col(c).alias("thresholds")) for i, c in enumerate(FEATURES)
-    ])))
+    per_feature = _long_features(observations(spark, tables_dir)).groupBy("position").agg(
+        F.percentile_approx("value", qs, accuracy).alias("thresholds"))
     return per_feature.select(
-        F.col("feature").cast("int"), F.posexplode("thresholds").alias("pos", "threshold")
+        F.col("position").cast("int").alias("feature"), F.posexplode("thresholds").alias("pos", "threshold")
     ).select("feature", (F.col("pos") + 1).cast("int").alias("j"), "threshold")
 
 

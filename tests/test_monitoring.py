@@ -15,7 +15,7 @@ from tests.compare import assert_same, duck
 WITH_SQL = [
     "score_log_dedup", "ensemble_override", "override_sources", "override_gain", "evaluation_report",
     "confusion_matrix", "confusion_matrix_pct", "per_class_metrics", "specialist_scores", "rows_by_outcome",
-    "confusion_top_pairs", "daily_accuracy", "accuracy_by_batch", "served_class_counts",
+    "confusion_top_pairs", "daily_accuracy", "accuracy_by_batch", "served_class_counts", "distinct_scored_lines",
 ]
 
 
