@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.lines import feature_reason, feature_values, label_reason, label_value
+from canopy.functions.lines import check_feature_text, label_reason, label_value
 
 
 def latest_copies(lines: DataFrame) -> DataFrame:
@@ -29,10 +29,8 @@ def latest_copies(lines: DataFrame) -> DataFrame:
 
 def check_feature_lines(lines: DataFrame) -> DataFrame:
     """Latest feature lines with ``reason`` (NULL when valid) and ``values``."""
-    return latest_copies(lines).select(
-        "batch", "line_no", "received_at",
-        feature_reason("text").alias("reason"), feature_values("text").alias("values"),
-    )
+    checked = check_feature_text(latest_copies(lines), "text")
+    return checked.select("batch", "line_no", "received_at", "reason", "values")
 
 
 def pair_training_lines(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -46,15 +44,15 @@ def pair_training_lines(features: DataFrame, labels: DataFrame) -> DataFrame:
     """
     f = latest_copies(features).select("batch", "line_no", F.col("text").alias("f_text"))
     lab = latest_copies(labels).select("batch", "line_no", F.col("text").alias("l_text"))
-    pairs = f.join(lab, ["batch", "line_no"], "full")
+    pairs = check_feature_text(f.join(lab, ["batch", "line_no"], "full"), "f_text", "_f_reason", "values")
     has_f, has_l = F.col("f_text").isNotNull(), F.col("l_text").isNotNull()
     return pairs.select(
         "batch", "line_no",
         has_f.alias("has_f"), has_l.alias("has_l"),
-        F.when(has_f & ~has_l, F.lit("unpaired")).otherwise(feature_reason("f_text")).alias("f_reason"),
+        F.when(has_f & ~has_l, F.lit("unpaired")).otherwise(F.col("_f_reason")).alias("f_reason"),
         F.when(has_l & ~has_f, F.lit("unpaired")).otherwise(label_reason("l_text")).alias("l_reason"),
         label_value("l_text").alias("label"),
-        feature_values("f_text").alias("values"),
+        "values",
     )
 
 

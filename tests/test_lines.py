@@ -38,6 +38,15 @@ FEATURE_CASES = [
     (_line(["infinity"] + ["1"] * 179), "not_finite"),
     (_line(["1e999"] + ["1"] * 179), "not_finite"),           # beyond the double range
     (_line(["x", "NaN"] + ["1"] * 178), "not_number"),        # not_number comes first
+    (_line(["1e"] + ["1"] * 179), "not_number"),
+    (_line(["+-1"] + ["1"] * 179), "not_number"),
+    (_line(["1.2.3"] + ["1"] * 179), "not_number"),
+    (_line(["."] + ["1"] * 179), "not_number"),
+    (_line(["e5"] + ["1"] * 179), "not_number"),
+    (_line(["1 2"] + ["1"] * 179), "not_number"),
+    (_line(["-.5e-3", "+7E+2", "  -0  "] + ["1"] * 177), None),
+    (_line(["+NaN"] + ["1"] * 179), "not_finite"),
+    (_line([" +Infinity "] + ["1"] * 179), "not_finite"),
 ]
 
 
@@ -58,7 +67,8 @@ LABEL_CASES = [
     ("2", None, 2.0), ("2.0", None, 2.0), (" 3 ", None, 3.0), ("1e0", None, 1.0), ("0\r", None, 0.0),
     ("", "empty", None), ("\r", "empty", None), (" ", "not_number", None), ("x", "not_number", None),
     ("NaN", "not_finite", None), ("-Infinity", "not_finite", None), ("5", "not_class", None),
-    ("2.5", "not_class", None), ("-1", "not_class", None),
+    ("2.5", "not_class", None), ("-1", "not_class", None), ("1e", "not_number", None),
+    ("+Infinity", "not_finite", None), ("nan", "not_finite", None), ("4.0000", None, 4.0),
 ]
 
 
