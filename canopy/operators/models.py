@@ -55,7 +55,7 @@ class EnsembleSpec:
         return sorted({self.base_k, *(s.pca_k for s in self.specialists)})
 
 
-def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
+def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 8) -> list:
     """Run independent Spark fits as concurrent jobs and return their results in order."""
     if len(tasks) <= 1:
         return [t() for t in tasks]

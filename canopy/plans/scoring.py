@@ -12,44 +12,24 @@ the one result file the export calls for.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from canopy.operators.models import fit_ensemble, fit_multiclass
+from canopy.operators.models import fit_ensemble
 from canopy.operators.trees import leaf_scores, tree_nodes
 from canopy.plans.ingestion import ingest_test_tables, ingest_training_tables
-from canopy.plans.training import BASE_K, ensemble_spec_default
+from canopy.plans.model_store import (
+    default_ensemble,
+    ensemble_on_observations,
+    load_or_fit,
+    multiclass_on_observations,
+)
 from canopy.sources.tables import FEATURES, label_lines, observations, test_lines, train_lines
 from canopy.sources.writers import prediction_csv_sink
-from canopy.workspace import is_complete, job_dir
+from canopy.workspace import job_dir
 
 ENSEMBLE_COLUMNS = ["prediction", "prediction4", "prediction0", "prediction3", "result"]
 
 
-def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model saved at ``path``, or a new fit saved there first."""
-    if is_complete(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
-    model = fit()
-    model.write().overwrite().save(path)
-    return model
-
-
-def multiclass_on_observations(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The k 79 multiclass model fitted on all observations, kept for later scoring."""
-    path = job_dir(spark, "models", tables_dir) + "/multiclass_k79"
-    return load_or_fit(spark, path, lambda: fit_multiclass(observations(spark, tables_dir), FEATURES, BASE_K))
-
-
-def ensemble_on_observations(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    path = job_dir(spark, "models", tables_dir) + "/ensemble"
-    return load_or_fit(spark, path, lambda: fit_ensemble(observations(spark, tables_dir), FEATURES,
-                                                         ensemble_spec_default()))
-
-
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid test rows (batch, line_no, c0..c179), ingesting them when needed."""
     paths = ingest_test_tables(spark, test_lines(spark, tables_dir), job_dir(spark, "ingest_test_set", tables_dir))
@@ -86,7 +66,7 @@ def end_to_end_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = job_dir(spark, "end_to_end_scoring", tables_dir)
     training = spark.read.parquet(train_paths["training"])
-    model = load_or_fit(spark, f"{out}/ensemble", lambda: fit_ensemble(training, FEATURES, ensemble_spec_default()))
+    model = load_or_fit(spark, f"{out}/ensemble", lambda: fit_ensemble(training, FEATURES, default_ensemble()))
     scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS)
     prediction_csv_sink(scored, "result", f"{out}/results", ["batch", "line_no"])
     return scored
@@ -106,6 +86,6 @@ def tree_model_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "end_to_end_scoring", "score_test_ensemble", "score_test_multiclass", "tree_leaf_scores",
-    "tree_model_nodes", "F",
+    "end_to_end_scoring", "multiclass_on_observations", "score_test_ensemble", "score_test_multiclass",
+    "tree_leaf_scores", "tree_model_nodes",
 ]

@@ -59,10 +59,13 @@ def multiclass_model(train: DataFrame, pca_k: int = BASE_K, max_depth: int = 5)
 
 
 def multiclass_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PCA (k 79) + five-class tree on all observations; training accuracy and confusion."""
-    obs = observations(spark, tables_dir)
-    model = multiclass_model(obs)
-    return accuracy_report(model.transform(obs))
+    """PCA (k 79) + five-class tree on all observations; training accuracy and confusion.
+
+    The fitted model is kept (see :mod:`canopy.plans.model_store`) for scoring."""
+    from canopy.plans.model_store import multiclass_on_observations
+
+    model = multiclass_on_observations(spark, tables_dir)
+    return accuracy_report(model.transform(observations(spark, tables_dir)))
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,15 +77,16 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ensemble_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base tree + class 4, 0, 3 specialists on all observations; training accuracy and confusion."""
-    obs = observations(spark, tables_dir)
-    model = fit_ensemble(obs, FEATURES)
-    return accuracy_report(model.transform(obs), "label", "result")
+    from canopy.plans.model_store import ensemble_on_observations
+
+    model = ensemble_on_observations(spark, tables_dir)
+    return accuracy_report(model.transform(observations(spark, tables_dir)), "label", "result")
 
 
 def ensemble_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ensemble fitted on four fifths, evaluated on the held-out fifth."""
     train, held = holdout_split(observations(spark, tables_dir))
-    model = fit_ensemble(train, FEATURES)
+    model = fit_ensemble(train, FEATURES, ensemble_spec_default())
     return accuracy_report(model.transform(held), "label", "result")
 
 
@@ -218,6 +222,7 @@ def pca_k_holdout_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensemble_spec_default() -> EnsembleSpec:
+    """Base tree at k 79; specialists for classes 4, 0, 3 at k 165, 100, 140 (override order)."""
     return EnsembleSpec(BASE_K, 5, (Specialist(4.0, 165), Specialist(0.0, 100), Specialist(3.0, 140)))
 
 

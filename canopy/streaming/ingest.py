@@ -107,7 +107,7 @@ def streaming_ingest_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_score_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test lines scored as they arrive by the k 79 multiclass model fitted
     beforehand on the observations; one current prediction per valid line."""
-    from canopy.plans.scoring import multiclass_on_observations
+    from canopy.plans.model_store import multiclass_on_observations
 
     model = multiclass_on_observations(spark, tables_dir)
     out = job_dir(spark, "streaming_score_test", tables_dir)

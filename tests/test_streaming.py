@@ -78,7 +78,8 @@ def test_streaming_training_with_restart(spark, sf001, shuffled_sources, scratch
 def test_streaming_test_lines_and_scores(spark, sf001, shuffled_sources, scratch):
     import shutil
 
-    from canopy.plans.scoring import multiclass_on_observations, score_test_multiclass
+    from canopy.plans.model_store import multiclass_on_observations
+    from canopy.plans.scoring import score_test_multiclass
 
     first, second = shuffled_sources
     src, out = scratch + "/src", scratch + "/stream"
