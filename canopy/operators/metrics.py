@@ -61,6 +61,11 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
     ).withColumn("accuracy", _ratio(F.col("correct"), F.col("n")))
 
 
+def _over(by: Sequence[str], *extra: str) -> Window:
+    # Windows here only ever run over the pair-count table (at most groups x K^2 rows).
+    return Window.partitionBy(*by, *extra)
+
+
 def confusion_matrix(
     df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = (),
     counts: DataFrame | None = None,
@@ -71,19 +76,20 @@ def confusion_matrix(
     a label or a prediction in the group, so no row is lost when a model
     predicts a class that is never a true label.  Output:
     ``by..., label, prediction, n``.
+
+    Everything after the pair counts works on that tiny table in one lineage
+    (a map of counts per true class, the group's classes by a window), so the
+    input is scanned once and no join is needed.
     """
     pc = counts if counts is not None else pair_counts(df, label, prediction, by)
-    classes = pc.groupBy(*by).agg(
-        F.collect_set("label").alias("_labels"),
-        F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("_classes"),
-    )
-    grid = (
-        classes.select(*by, F.explode("_labels").alias("label"), "_classes")
-        .select(*by, "label", F.explode("_classes").alias("prediction"))
+    per_label = pc.groupBy(*by, "label").agg(
+        F.map_from_entries(F.collect_list(F.struct("prediction", "n"))).alias("_counts")
     )
-    return (
-        grid.join(pc, [*by, "label", "prediction"], "left")
-        .select(*by, "label", "prediction", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    seen = F.array_union(F.array("label"), F.map_keys("_counts"))
+    per_label = per_label.withColumn("_classes", F.array_distinct(F.flatten(F.collect_list(seen).over(_over(by)))))
+    cells = per_label.select(*by, "label", F.explode("_classes").alias("prediction"), "_counts")
+    return cells.select(
+        *by, "label", "prediction", F.coalesce(F.col("_counts")[F.col("prediction")], F.lit(0)).cast("long").alias("n")
     )
 
 
@@ -95,8 +101,7 @@ def confusion_matrix_pct(
     ``pct`` = floor(100 * n / support) in exact integer arithmetic, so a row of
     percentages may sum to less than 100."""
     cm = confusion_matrix(df, label, prediction, by, counts)
-    w = Window.partitionBy(*by, "label")
-    return cm.withColumn("support", F.sum("n").over(w).cast("long")).withColumn(
+    return cm.withColumn("support", F.sum("n").over(_over(by, "label")).cast("long")).withColumn(
         "pct", F.expr("cast((100 * n) div support as int)")
     )
 
@@ -112,21 +117,18 @@ def per_class_metrics(
     predicted; recall = tp/support; f1 = 2PR/(P+R), 0 when both are 0;
     fpr = fp/(N - support), NULL when every row has label c.
     Output: ``by..., label, support, tp, fp, precision, recall, f1, fpr``.
+
+    Computed from the zero-filled confusion cells with window sums (per true
+    class, per predicted class, per group); the diagonal cell of each true
+    class then carries every figure.
     """
-    pc = counts if counts is not None else pair_counts(df, label, prediction, by)
-    truth = pc.groupBy(*by, "label").agg(
-        F.sum("n").alias("support"),
-        F.coalesce(F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))), F.lit(0)).alias("tp"),
-    )
-    predicted = pc.groupBy(*by, F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
-    m = truth.join(predicted, [*by, "label"], "left")
-    if by:
-        total = F.sum("support").over(Window.partitionBy(*by))
-    else:
-        total = F.sum("support").over(Window.partitionBy())
-    m = m.withColumn("_total", total).withColumn(
-        "fp", (F.coalesce(F.col("predicted"), F.lit(0)) - F.col("tp")).cast("long")
-    )
+    cells = confusion_matrix(df, label, prediction, by, counts)
+    m = cells.withColumns({
+        "support": F.sum("n").over(_over(by, "label")),
+        "_predicted": F.sum("n").over(_over(by, "prediction")),
+        "_total": F.sum("n").over(_over(by)),
+    }).where(F.col("label") == F.col("prediction"))
+    m = m.withColumns({"tp": F.col("n"), "fp": (F.col("_predicted") - F.col("n")).cast("long")})
     precision = F.when(F.col("tp") + F.col("fp") > 0, _ratio(F.col("tp"), F.col("tp") + F.col("fp"))).otherwise(0.0)
     recall = _ratio(F.col("tp"), F.col("support"))
     m = m.withColumns({"precision": precision, "recall": recall})

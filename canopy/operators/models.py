@@ -4,8 +4,8 @@ Every fitted model is a ``PipelineModel`` made only of Spark's built-in
 stages (assembler, PCA, sign flip, slicers, trees, a SQL override), so it can
 be saved, reloaded and applied to new rows without refitting.
 
-Fitting persists the assembled (then projected) vectors for the duration of
-the fit and releases them afterwards; independent trees are fitted as
+Fitting persists the projected vectors for the duration of the fit and
+releases them afterwards; independent trees are fitted as
 concurrent Spark jobs so small fits share the cluster instead of queueing.
 """
 
@@ -75,24 +75,24 @@ def override_stage(specialists: Sequence[Specialist], base: str = "prediction",
 
 
 class FittedFeatures:
-    """Assembled and projected training vectors shared by several tree fits."""
+    """Projected training vectors shared by several tree fits.
+
+    PCA's passes read the columnar input directly (only the feature columns
+    are scanned); the narrower projections that every tree reads several
+    times are persisted, spilling to disk when memory is short, until
+    :meth:`release`."""
 
     def __init__(self, train: DataFrame, feature_cols: Sequence[str], widths: Sequence[int],
                  keep: Sequence[str] = ("label",), basis: PcaBasis | None = None):
         self.assembler = assembler(feature_cols)
         vectors = self.assembler.transform(train).select(*keep, "features")
-        if basis is None:
-            vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-            basis = fit_pca(vectors, max(widths))
-        self.basis = basis
-        self.pca_stages = basis.stages(widths)
+        self.basis = basis if basis is not None else fit_pca(vectors.select("features"), max(widths))
+        self.pca_stages = self.basis.stages(widths)
         projected = PipelineModel(self.pca_stages).transform(vectors)
         self.projected = projected.select(*keep, *[f"pca{k}" for k in widths]).persist(StorageLevel.MEMORY_AND_DISK)
-        self._vectors = vectors
 
     def release(self) -> None:
         self.projected.unpersist()
-        self._vectors.unpersist()
 
 
 def fit_multiclass(train: DataFrame, feature_cols: Sequence[str], pca_k: int = 79,

@@ -1,9 +1,10 @@
 """Operators over the scoring log.
 
 The log may hold retried writes: rows sharing a ``score_id`` are identical
-copies and count once.  De-duplication keys on ``score_id`` only, after the
-caller's columns are projected, so the shuffle carries just what a report needs;
-a hot ``score_id`` collapses in the map-side partial aggregate.
+copies and count once.  Because copies are identical, de-duplication is a
+``distinct`` over ``score_id`` and the caller's projected columns: a hash
+aggregate (no sort) whose map-side partial step collapses a hot ``score_id``
+before the shuffle, and the shuffle carries only what a report needs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def dedup_scores(score_log: DataFrame, columns: Sequence[str] | None = None) ->
     cols = list(columns) if columns is not None else SCORE_LOG_COLUMNS
     if "score_id" not in cols:
         cols = ["score_id", *cols]
-    return score_log.select(*cols).dropDuplicates(["score_id"])
+    return score_log.select(*cols).distinct()
 
 
 def served_scores(score_log: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
