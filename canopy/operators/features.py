@@ -78,16 +78,21 @@ class PcaBasis:
         return out
 
 
-def fit_pca(df: DataFrame, k: int, input_col: str = "features") -> PcaBasis:
-    """Fit the top-``k`` principal components of ``input_col`` (uncentred projection)."""
-    model = PCA(k=k, inputCol=input_col, outputCol="_pca_raw").fit(df)
+def basis_of(model: PCAModel, input_col: str = "features") -> PcaBasis:
+    """A fitted Spark ``PCAModel`` with each component signed so that its
+    largest-magnitude loading is positive (first position on ties)."""
     pc = model.pc.toArray()  # d x k
-    idx = np.argmax(np.abs(pc), axis=0)  # first (lowest) position on ties
+    idx = np.argmax(np.abs(pc), axis=0)
     signs = np.where(pc[idx, np.arange(pc.shape[1])] < 0, -1.0, 1.0)
     return PcaBasis(model=model, signs=signs, loadings=pc * signs, explained=model.explainedVariance.toArray(),
                     input_col=input_col)
 
 
+def fit_pca(df: DataFrame, k: int, input_col: str = "features") -> PcaBasis:
+    """Fit the top-``k`` principal components of ``input_col`` (uncentred projection)."""
+    return basis_of(PCA(k=k, inputCol=input_col, outputCol="_pca_raw").fit(df), input_col)
+
+
 def projection_array(column: str) -> F.Column:
     """A projection vector as ``array<double>``."""
     return vector_to_array(F.col(column), "float64")

@@ -96,9 +96,11 @@ class FittedFeatures:
 
 
 def fit_multiclass(train: DataFrame, feature_cols: Sequence[str], pca_k: int = 79,
-                   max_depth: int = DEFAULT_DEPTH, label: str = "label") -> PipelineModel:
-    """Assemble -> PCA(k) -> multiclass tree, fitted on ``train``."""
-    feats = FittedFeatures(train, feature_cols, [pca_k], keep=[label])
+                   max_depth: int = DEFAULT_DEPTH, label: str = "label",
+                   basis: PcaBasis | None = None) -> PipelineModel:
+    """Assemble -> PCA(k) -> multiclass tree, fitted on ``train``.  A ``basis``
+    already fitted on the same rows (at k or wider) is sliced instead of refitting."""
+    feats = FittedFeatures(train, feature_cols, [pca_k], keep=[label], basis=basis)
     try:
         tree = fit_tree(feats.projected, label, f"pca{pca_k}", NUM_CLASSES, max_depth)
     finally:
@@ -107,11 +109,11 @@ def fit_multiclass(train: DataFrame, feature_cols: Sequence[str], pca_k: int = 7
 
 
 def fit_ensemble(train: DataFrame, feature_cols: Sequence[str], spec: EnsembleSpec = EnsembleSpec(),
-                 label: str = "label") -> PipelineModel:
-    """One PCA fit at the widest width, a base tree and one binary tree per
-    specialist, merged by the priority override into ``result``."""
+                 label: str = "label", basis: PcaBasis | None = None) -> PipelineModel:
+    """One PCA fit at the widest width (or the given ``basis``), a base tree and
+    one binary tree per specialist, merged by the priority override into ``result``."""
     binary = {f"label{s.suffix}": binarize_label(label, s.target) for s in spec.specialists}
-    feats = FittedFeatures(train.withColumns(binary), feature_cols, spec.widths, keep=[label, *binary])
+    feats = FittedFeatures(train.withColumns(binary), feature_cols, spec.widths, keep=[label, *binary], basis=basis)
     try:
         tasks = [lambda: fit_tree(feats.projected, label, f"pca{spec.base_k}", NUM_CLASSES, spec.base_depth)]
         for s in spec.specialists:

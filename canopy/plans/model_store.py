@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.ml.feature import PCAModel
+from pyspark.sql import DataFrame, SparkSession
 
+from canopy.operators.features import PcaBasis, assembler, basis_of, fit_pca
 from canopy.operators.models import fit_ensemble, fit_multiclass
-from canopy.plans.training import BASE_K, ensemble_spec_default
-from canopy.sources.tables import FEATURES, observations
+from canopy.plans.training import BASE_K, ensemble_spec_default, holdout_split
+from canopy.sources.tables import FEATURE_COUNT, FEATURES, observations
 from canopy.workspace import is_complete, job_dir
 
 default_ensemble = ensemble_spec_default
@@ -31,14 +33,35 @@ def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]
     return model
 
 
+def training_rows(spark: SparkSession, tables_dir: str, part: str = "all") -> DataFrame:
+    """All observations (``all``) or the four fifths a held-out evaluation fits on (``train``)."""
+    obs = observations(spark, tables_dir)
+    return obs if part == "all" else holdout_split(obs)[0]
+
+
+def pca_basis(spark: SparkSession, tables_dir: str, part: str = "all") -> PcaBasis:
+    """All 180 principal components of the observations (or their training
+    four fifths), fitted once and kept.  Every narrower width is a slice of it:
+    Spark's PCA decomposes the full covariance and keeps the first k columns,
+    so a slice equals a fit at that width."""
+    path = job_dir(spark, "models", tables_dir) + f"/pca_{part}"
+    if is_complete(spark, f"{path}/metadata"):
+        return basis_of(PCAModel.load(path))
+    vectors = assembler(FEATURES).transform(training_rows(spark, tables_dir, part)).select("features")
+    basis = fit_pca(vectors, FEATURE_COUNT)
+    basis.model.write().overwrite().save(path)
+    return basis
+
+
 def multiclass_on_observations(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The k 79 multiclass model fitted on all observations."""
     path = job_dir(spark, "models", tables_dir) + "/multiclass_k79"
-    return load_or_fit(spark, path, lambda: fit_multiclass(observations(spark, tables_dir), FEATURES, BASE_K))
+    return load_or_fit(spark, path, lambda: fit_multiclass(
+        observations(spark, tables_dir), FEATURES, BASE_K, basis=pca_basis(spark, tables_dir)))
 
 
 def ensemble_on_observations(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The default ensemble fitted on all observations."""
     path = job_dir(spark, "models", tables_dir) + "/ensemble"
-    return load_or_fit(spark, path, lambda: fit_ensemble(observations(spark, tables_dir), FEATURES,
-                                                         default_ensemble()))
+    return load_or_fit(spark, path, lambda: fit_ensemble(
+        observations(spark, tables_dir), FEATURES, default_ensemble(), basis=pca_basis(spark, tables_dir)))

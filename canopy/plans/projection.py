@@ -11,10 +11,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from canopy.operators.features import assembler, fit_pca, projection_array
-from canopy.sources.tables import FEATURE_COUNT, FEATURES, observations
+from canopy.operators.features import assembler, projection_array
+from canopy.sources.tables import FEATURES, observations
 
 BASE_K = 79
 ENSEMBLE_WIDTHS = (79, 165, 100, 140)
@@ -30,7 +29,9 @@ def pca_components(spark: SparkSession, tables_dir: str, k: int = BASE_K) -> Dat
 
     The fit is distributed; the resulting d x k basis (bounded by the feature
     count, not the rows) is returned as a long table."""
-    basis = fit_pca(_vectors(spark, tables_dir, []), k)
+    from canopy.plans.model_store import pca_basis
+
+    basis = pca_basis(spark, tables_dir)
     comp, feat = np.meshgrid(np.arange(k), np.arange(basis.loadings.shape[0]), indexing="ij")
     rows = [
         (int(c) + 1, int(f), float(basis.loadings[f, c]), float(basis.explained[c]))
@@ -41,7 +42,9 @@ def pca_components(spark: SparkSession, tables_dir: str, k: int = BASE_K) -> Dat
 
 def pca_variance_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explained variance share of every component count k = 1..180, and its running total."""
-    basis = fit_pca(_vectors(spark, tables_dir, []), FEATURE_COUNT)
+    from canopy.plans.model_store import pca_basis
+
+    basis = pca_basis(spark, tables_dir)
     shares = basis.explained / basis.explained.sum() if basis.explained.sum() > 0 else basis.explained
     cumulative = np.cumsum(shares)
     rows = [(i + 1, float(shares[i]), float(cumulative[i])) for i in range(len(shares))]
@@ -50,8 +53,10 @@ def pca_variance_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, tables_dir: str, k: int = BASE_K) -> DataFrame:
     """Each labeled row projected on the top ``k`` components (mean not subtracted)."""
+    from canopy.plans.model_store import pca_basis
+
     vec = _vectors(spark, tables_dir, ["obs_id", "label"])
-    basis = fit_pca(vec, k)
+    basis = pca_basis(spark, tables_dir)
     projected = PipelineModel(basis.stages([k])).transform(vec)
     return projected.select("obs_id", "label", projection_array(f"pca{k}").alias("projection"))
 
@@ -59,8 +64,10 @@ def pca_projection(spark: SparkSession, tables_dir: str, k: int = BASE_K) -> Dat
 def pca_multi_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ensemble's four projections (widths 79, 165, 100, 140) side by side,
     from one PCA fit sliced to each width."""
+    from canopy.plans.model_store import pca_basis
+
     vec = _vectors(spark, tables_dir, ["obs_id"])
-    basis = fit_pca(vec, max(ENSEMBLE_WIDTHS))
+    basis = pca_basis(spark, tables_dir)
     projected = PipelineModel(basis.stages(sorted(set(ENSEMBLE_WIDTHS)))).transform(vec)
     return projected.select(
         "obs_id", *[projection_array(f"pca{k}").alias(f"pca{k}") for k in ENSEMBLE_WIDTHS]

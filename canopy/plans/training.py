@@ -51,10 +51,6 @@ def accuracy_report(scored: DataFrame, label: str = "label", prediction: str = "
     )
 
 
-def multiclass_model(train: DataFrame, pca_k: int = BASE_K, max_depth: int = 5) -> PipelineModel:
-    return fit_multiclass(train, FEATURES, pca_k, max_depth)
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -68,10 +64,16 @@ def multiclass_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy_report(model.transform(observations(spark, tables_dir)))
 
 
+def _basis(spark: SparkSession, tables_dir: str, part: str = "all"):
+    from canopy.plans.model_store import pca_basis
+
+    return pca_basis(spark, tables_dir, part)
+
+
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PCA (k 79) + tree fitted on four fifths; accuracy and confusion on the held-out fifth."""
     train, held = holdout_split(observations(spark, tables_dir))
-    model = multiclass_model(train)
+    model = fit_multiclass(train, FEATURES, BASE_K, basis=_basis(spark, tables_dir, "train"))
     return accuracy_report(model.transform(held))
 
 
@@ -86,7 +88,7 @@ def ensemble_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ensemble_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ensemble fitted on four fifths, evaluated on the held-out fifth."""
     train, held = holdout_split(observations(spark, tables_dir))
-    model = fit_ensemble(train, FEATURES, ensemble_spec_default())
+    model = fit_ensemble(train, FEATURES, ensemble_spec_default(), basis=_basis(spark, tables_dir, "train"))
     return accuracy_report(model.transform(held), "label", "result")
 
 
@@ -97,7 +99,7 @@ def one_vs_rest_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = sorted(ONE_VS_REST_K)
     binary = {f"label{int(t)}": binarize_label("label", t) for t in targets}
     feats = FittedFeatures(obs.withColumns(binary), FEATURES, sorted(set(ONE_VS_REST_K.values())),
-                           keep=list(binary))
+                           keep=list(binary), basis=_basis(spark, tables_dir))
     try:
         def fit(t: float):
             k = ONE_VS_REST_K[t]
@@ -125,8 +127,8 @@ def _experiment_rows(spark: SparkSession, tables_dir: str) -> list:
 def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and score every configured experiment on all observations.
 
-    One PCA fit at the widest configured width serves all experiments; trees
-    are fitted as concurrent jobs.  multiclass: training accuracy;
+    The kept 180-component PCA of the observations serves all experiments
+    (each reads its own slice); trees are fitted as concurrent jobs.  multiclass: training accuracy;
     one_vs_rest / specialist: recall of the target and FP per TN; ensemble:
     accuracy of its base tree overridden by the specialist experiments in
     priority order.
@@ -136,7 +138,8 @@ def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     widths = sorted({int(e["pca_k"]) for e in exps})
     targets = sorted({float(e["target_class"]) for e in exps if e["target_class"] is not None})
     binary = {f"label{int(t)}": binarize_label("label", t) for t in targets}
-    feats = FittedFeatures(obs.withColumns(binary), FEATURES, widths, keep=["label", *binary])
+    feats = FittedFeatures(obs.withColumns(binary), FEATURES, widths, keep=["label", *binary],
+                           basis=_basis(spark, tables_dir))
 
     def fit(e):
         k, depth, eid = int(e["pca_k"]), int(e["max_depth"]), int(e["experiment_id"])
@@ -192,12 +195,12 @@ def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pca_k_holdout_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of every multiclass experiment; marks the best width.
 
-    PCA is fitted once on the training four fifths at the widest width; each
-    experiment's tree reads its own slice."""
+    PCA is fitted once on the training four fifths (all components, kept);
+    each experiment's tree reads its own slice."""
     train, held = holdout_split(observations(spark, tables_dir))
     exps = [e for e in _experiment_rows(spark, tables_dir) if e["kind"] == "multiclass"]
     widths = sorted({int(e["pca_k"]) for e in exps})
-    feats = FittedFeatures(train, FEATURES, widths, keep=["label"])
+    feats = FittedFeatures(train, FEATURES, widths, keep=["label"], basis=_basis(spark, tables_dir, "train"))
     try:
         trees = run_concurrently([
             lambda e=e: fit_tree(feats.projected, "label", f"pca{int(e['pca_k'])}", NUM_CLASSES,

@@ -43,6 +43,17 @@ def test_pca_matches_numpy(spark, sf001):
     assert np.allclose(basis.explained, evals[order] / evals.sum(), rtol=1e-9)
 
 
+def test_kept_basis_slice_equals_narrow_fit(spark, sf001):
+    from canopy.plans.model_store import pca_basis
+
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    narrow = fit_pca(assembler(FEATURES).transform(obs), 79)
+    wide = pca_basis(spark, sf001)
+    assert wide.k == 180
+    assert np.allclose(wide.loadings[:, :79], narrow.loadings, atol=1e-10)
+    assert np.allclose(wide.explained[:79], narrow.explained, rtol=1e-12)
+
+
 def test_pca_components_laws(spark, sf001):
     rows = projection.pca_components(spark, sf001).toPandas()
     assert len(rows) == 79 * 180
