@@ -60,7 +60,8 @@ def ingest_training_tables(
     write_once(spark, paths["features"], lambda: training.select("batch", "line_no", *FEATURES))
     write_once(spark, paths["labels"], lambda: training.select("batch", "line_no", "label"))
     if not is_complete(spark, paths["training_csv"]):
-        labeled_csv_sink(training, paths["training_csv"], ["label", *FEATURES], ["batch", "line_no"])
+        labeled_csv_sink(training, paths["training_csv"], ["label", *FEATURES], ["batch", "line_no"],
+                         overwrite=True)
     return paths
 
 

@@ -42,7 +42,7 @@ def score_test_multiclass(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = multiclass_on_observations(spark, tables_dir)
     scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", "prediction")
     out = job_dir(spark, "score_test_multiclass", tables_dir) + "/predictions"
-    prediction_csv_sink(scored, "prediction", out, ["batch", "line_no"])
+    prediction_csv_sink(scored, "prediction", out, ["batch", "line_no"], overwrite=True)
     return scored
 
 
@@ -52,7 +52,7 @@ def score_test_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ensemble_on_observations(spark, tables_dir)
     scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS)
     out = job_dir(spark, "score_test_ensemble", tables_dir) + "/results"
-    prediction_csv_sink(scored, "result", out, ["batch", "line_no"])
+    prediction_csv_sink(scored, "result", out, ["batch", "line_no"], overwrite=True)
     return scored
 
 
@@ -68,7 +68,7 @@ def end_to_end_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = spark.read.parquet(train_paths["training"])
     model = load_or_fit(spark, f"{out}/ensemble", lambda: fit_ensemble(training, FEATURES, default_ensemble()))
     scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS)
-    prediction_csv_sink(scored, "result", f"{out}/results", ["batch", "line_no"])
+    prediction_csv_sink(scored, "result", f"{out}/results", ["batch", "line_no"], overwrite=True)
     return scored
 
 

@@ -88,6 +88,8 @@ def positional_join(spark: SparkSession, labels_path: str, features_path: str,
                           *[values[i].alias(c) for i, c in enumerate(_columns(width + 1, True))])
 
 
-def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, labeled: bool = False) -> None:
-    """Convert a numeric file to Parquet, overwriting the target."""
-    read_numeric_csv(spark, csv_path, labeled).write.mode("overwrite").parquet(parquet_path)
+def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, labeled: bool = False,
+                   overwrite: bool = False) -> None:
+    """Convert a numeric file to Parquet (replacing ``parquet_path`` only with ``overwrite``)."""
+    read_numeric_csv(spark, csv_path, labeled).write.mode("overwrite" if overwrite else "errorifexists").parquet(
+        parquet_path)

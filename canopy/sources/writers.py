@@ -21,7 +21,8 @@ def write_once(
 ) -> bool:
     """Write ``build()`` to ``path`` unless a complete output is already there.
 
-    Returns True when it wrote.  ``build`` is only called when a write is needed,
+    An incomplete output (no ``_SUCCESS``, left by a stopped run of the same
+    job) is replaced.  Returns True when it wrote.  ``build`` is only called when a write is needed,
     so a complete output costs one existence check (``ingest_if_absent``).
     """
     if is_complete(spark, path):
@@ -39,8 +40,15 @@ def delimited_lines(df: DataFrame, columns: Sequence[str], sep: str = ";") -> F.
     return F.concat_ws(sep, *[F.col(c).cast("string") for c in columns])
 
 
+def _mode(overwrite: bool) -> str:
+    # Replacing an existing folder is opt-in: callers pass overwrite=True only
+    # for output folders that belong to their own job.
+    return "overwrite" if overwrite else "errorifexists"
+
+
 def labeled_csv_sink(
-    df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], sep: str = ";"
+    df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], sep: str = ";",
+    overwrite: bool = False,
 ) -> None:
     """Headerless ``sep``-separated lines of ``columns`` in ``order_by`` order.
 
@@ -48,16 +56,17 @@ def labeled_csv_sink(
     parallel and their names follow the order (part-00000 first)."""
     (
         df.orderBy(*order_by).select(*columns)
-        .write.mode("overwrite").option("sep", sep).option("header", False).csv(path)
+        .write.mode(_mode(overwrite)).option("sep", sep).option("header", False).csv(path)
     )
 
 
-def prediction_csv_sink(df: DataFrame, column: str, path: str, order_by: Sequence[str]) -> None:
-    """One headerless CSV file holding ``column`` in ``order_by`` order, overwriting.
+def prediction_csv_sink(df: DataFrame, column: str, path: str, order_by: Sequence[str],
+                        overwrite: bool = False) -> None:
+    """One headerless CSV file holding ``column`` in ``order_by`` order.
 
     The sort itself runs in parallel on range partitions; only the final
     concatenation into a single file is one task, as the one-file output requires.
     """
-    df.orderBy(*order_by).select(column).coalesce(1).write.mode("overwrite").option(
+    df.orderBy(*order_by).select(column).coalesce(1).write.mode(_mode(overwrite)).option(
         "header", False
     ).csv(path)
