@@ -87,3 +87,13 @@ def test_prediction_export_is_one_ordered_file(spark, scratch):
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.read().splitlines() == [f"{float(i % 5)}" for i in range(1, 1001)]
+
+
+def test_sinks_refuse_an_existing_folder_unless_told(spark, scratch):
+    df = spark.createDataFrame([(1, 2.0)], "row_id long, prediction double")
+    prediction_csv_sink(df, "prediction", scratch + "/p", ["row_id"])
+    with pytest.raises(ERRORS):
+        prediction_csv_sink(df, "prediction", scratch + "/p", ["row_id"])
+    prediction_csv_sink(df, "prediction", scratch + "/p", ["row_id"], overwrite=True)
+    with pytest.raises(ERRORS):
+        labeled_csv_sink(df, scratch + "/p", ["prediction"], ["row_id"])
