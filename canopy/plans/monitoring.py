@@ -351,3 +351,62 @@ def served_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("model_version", "month"))
     return counts.withColumn("share", F.col("n") / total)
+
+
+SPECIALIST_OVERRIDE_PRECISION_SQL = _SERVED_SQL + """
+SELECT model_version, decided_by, count(*)::BIGINT AS n,
+       count_if(result = label)::BIGINT AS override_correct,
+       count_if(prediction = label)::BIGINT AS base_correct,
+       count_if(result = label) / count(*) AS override_precision,
+       count_if(prediction = label) / count(*) AS base_accuracy,
+       (count_if(result = label) - count_if(prediction = label))::BIGINT AS net_gain
+FROM labeled WHERE decided_by <> 'base' GROUP BY model_version, decided_by
+"""
+
+
+def specialist_override_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per version and specialist, on labeled rows where that specialist set the
+    served class: how often the override was right, how often the base
+    prediction it replaced would have been, and the net rows gained."""
+    rows = labeled_served(score_log(spark, tables_dir)).where(F.col("decided_by") != "base")
+    out = rows.groupBy("model_version", "decided_by").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("result") == F.col("label")).alias("override_correct"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("base_correct"),
+    )
+    return out.withColumns({
+        "override_precision": F.col("override_correct") / F.col("n"),
+        "base_accuracy": F.col("base_correct") / F.col("n"),
+        "net_gain": (F.col("override_correct") - F.col("base_correct")).cast("long"),
+    })
+
+
+CLASS_MIX_BY_MONTH_SQL = _SERVED_SQL + """,
+months AS (SELECT *, CAST(date_trunc('month', scored_at AT TIME ZONE 'UTC') AS DATE) AS month FROM labeled),
+classes AS (SELECT model_version, month, result AS class, 1 AS served, 0 AS actual FROM months
+            UNION ALL SELECT model_version, month, label, 0, 1 FROM months),
+counts AS (SELECT model_version, month, class, sum(served)::BIGINT AS served, sum(actual)::BIGINT AS actual
+           FROM classes GROUP BY ALL)
+SELECT *, served / sum(served) OVER (PARTITION BY model_version, month) AS served_share,
+       actual / sum(actual) OVER (PARTITION BY model_version, month) AS actual_share
+FROM counts
+"""
+
+
+def class_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per version and UTC month of scoring, over labeled rows: how often each
+    class was served and how often it was the true class, with both shares --
+    a drift check for the rare classes the specialists target."""
+    rows = labeled_served(score_log(spark, tables_dir), ["scored_at"]).withColumn(
+        "month", F.trunc(_utc_day("scored_at"), "month"))
+    both = rows.select(
+        "model_version", "month",
+        F.expr("stack(2, result, 1L, 0L, label, 0L, 1L) AS (class, served, actual)"),
+    )
+    counts = both.groupBy("model_version", "month", "class").agg(
+        F.sum("served").alias("served"), F.sum("actual").alias("actual"))
+    w = Window.partitionBy("model_version", "month")
+    return counts.withColumns({
+        "served_share": F.col("served") / F.sum("served").over(w),
+        "actual_share": F.col("actual") / F.sum("actual").over(w),
+    })
