@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.sources import raw_lines
 from canopy.sources.tables import label_lines, train_lines
 from canopy.streaming import upsert
 from canopy.workspace import is_complete, job_dir
@@ -33,11 +35,13 @@ def apply_increment(spark: SparkSession, features: DataFrame, labels: DataFrame,
     path = upsert.land(rows, f"{out_dir}/landing", name)
     touched = spark.read.schema(upsert.LANDING_SCHEMA).parquet(path)
     rebuilt = upsert.rebuild_training(upsert.read_landing(spark, f"{out_dir}/landing", touched))
-    upsert.replace_batches(rebuilt, f"{out_dir}/ingested")
-    # The increment's quarantine: rejected lines of the batches it rebuilt.
-    quarantine = upsert.training_quarantine(spark, f"{out_dir}/ingested").join(
-        touched.select("batch").distinct(), "batch", "left_semi")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/increment={name}")
+    rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        upsert.replace_batches(rebuilt, f"{out_dir}/ingested")
+        # The increment's quarantine: rejected lines of the batches it rebuilt.
+        raw_lines.training_rejects(rebuilt).write.mode("overwrite").parquet(f"{out_dir}/quarantine/increment={name}")
+    finally:
+        rebuilt.unpersist()
     spark.createDataFrame([(name,)], "increment string").write.mode("overwrite").parquet(marker)
     return True
 

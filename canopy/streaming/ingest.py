@@ -10,6 +10,7 @@ duplicates rows, and a late or resent file replaces exactly its batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,15 @@ def ingest_test_stream(spark: SparkSession, lines: DataFrame, out_dir: str,
         path = upsert.land(micro, landing, str(epoch))
         touched = spark.read.schema(upsert.LANDING_SCHEMA).parquet(path)
         rebuilt = upsert.rebuild_test(upsert.read_landing(spark, landing, touched))
-        upsert.replace_batches(rebuilt, state)
-        if model is not None:
-            fresh = spark.read.schema(upsert.TEST_STATE_SCHEMA).parquet(state).join(
-                touched.select("batch").distinct(), "batch", "left_semi")
-            upsert.replace_batches(score_checked(model, fresh), predictions)
+        if model is None:
+            upsert.replace_batches(rebuilt, state)
+            return
+        rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upsert.replace_batches(rebuilt, state)
+            upsert.replace_batches(score_checked(model, rebuilt), predictions)
+        finally:
+            rebuilt.unpersist()
 
     _run(lines, handle, f"{out_dir}/checkpoint")
     return state
