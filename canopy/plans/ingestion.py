@@ -205,7 +205,7 @@ def nonfinite_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where((F.col("nan_values") + F.col("pos_inf_values") + F.col("neg_inf_values")) > 0)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements stating the same results over views named train_lines,
 # label_lines and test_lines; the tests compare the jobs with them.
 

@@ -1,5 +1,5 @@
 """Ingestion of raw training and test lines: latest copies, pairing, quarantine,
-written outputs, reruns and the reference SQL."""
+written outputs, reruns and the DuckDB statements."""
 
 from __future__ import annotations
 
