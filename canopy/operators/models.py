@@ -90,6 +90,9 @@ class FittedFeatures:
         self.pca_stages = self.basis.stages(widths)
         projected = PipelineModel(self.pca_stages).transform(vectors)
         self.projected = projected.select(*keep, *[f"pca{k}" for k in widths]).persist(StorageLevel.MEMORY_AND_DISK)
+        # Fill the cache once, before concurrent fits could each compute the
+        # same partitions on different executors.
+        self.rows = self.projected.count()
 
     def release(self) -> None:
         self.projected.unpersist()
