@@ -61,12 +61,15 @@ def labeled_csv_sink(
 
 
 def prediction_csv_sink(df: DataFrame, column: str, path: str, order_by: Sequence[str],
-                        overwrite: bool = False) -> None:
-    """One headerless CSV file holding ``column`` in ``order_by`` order.
+                        overwrite: bool = False, single_file: bool = True) -> None:
+    """Headerless CSV of ``column`` in ``order_by`` order: one file, or with
+    ``single_file=False`` range-sorted part files written in parallel (read in
+    part-name order they give the same sequence).
 
-    The sort itself runs in parallel on range partitions; only the final
-    concatenation into a single file is one task, as the one-file output requires.
+    The sort itself always runs in parallel on range partitions; for one file
+    only the final concatenation is a single task.
     """
-    df.orderBy(*order_by).select(column).coalesce(1).write.mode(_mode(overwrite)).option(
-        "header", False
-    ).csv(path)
+    ordered = df.orderBy(*order_by).select(column)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode(_mode(overwrite)).option("header", False).csv(path)

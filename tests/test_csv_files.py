@@ -97,3 +97,21 @@ def test_sinks_refuse_an_existing_folder_unless_told(spark, scratch):
     prediction_csv_sink(df, "prediction", scratch + "/p", ["row_id"], overwrite=True)
     with pytest.raises(ERRORS):
         labeled_csv_sink(df, scratch + "/p", ["prediction"], ["row_id"])
+
+
+def test_prediction_export_in_sorted_parts(spark, scratch):
+    import glob
+
+    df = spark.createDataFrame([(i, float(i % 5)) for i in range(3000, 0, -1)], "row_id long, prediction double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        prediction_csv_sink(df.repartition(7), "prediction", scratch + "/p", ["row_id"], single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    lines = []
+    files = sorted(glob.glob(scratch + "/p/part-*"))
+    assert len(files) > 1
+    for f in files:
+        with open(f) as fh:
+            lines += fh.read().splitlines()
+    assert lines == [f"{float(i % 5)}" for i in range(1, 3001)]
