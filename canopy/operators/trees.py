@@ -47,7 +47,7 @@ def fit_tree(df: DataFrame, label: str, features: str, num_classes: int,
     return tree_classifier(label, features, max_depth, prefix).fit(declare_classes(df, label, num_classes))
 
 
-def leaf_scores(scored: DataFrame | None = None, prefix: str = "") -> list[F.Column]:
+def leaf_scores(prefix: str = "") -> list[F.Column]:
     """The leaf's class counts (``raw``), their shares (``probability``) and the class."""
     return [
         F.col(f"prediction{prefix}").alias("prediction"),

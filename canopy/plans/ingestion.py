@@ -34,7 +34,7 @@ def _columns_from_values(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep, *[F.col("values")[i].alias(c) for i, c in enumerate(FEATURES)])
 
 
-def features_array(df: DataFrame) -> F.Column:
+def features_array() -> F.Column:
     """The 180 feature columns packed into one ``array<double>``."""
     return F.array(*[F.col(c) for c in FEATURES]).alias("features")
 
@@ -85,7 +85,7 @@ def ingest_test_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
 def training_rows(spark: SparkSession, training_path: str) -> DataFrame:
     """The written training table as (batch, line_no, label, features array)."""
     t = spark.read.parquet(training_path)
-    return t.select("batch", "line_no", "label", features_array(t))
+    return t.select("batch", "line_no", "label", features_array())
 
 
 # ---------------------------------------------------------------- jobs
@@ -103,7 +103,7 @@ def ingest_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "ingest_test_set", tables_dir)
     paths = ingest_test_tables(spark, test_lines(spark, tables_dir), out)
     t = spark.read.parquet(paths["test"])
-    return t.select("batch", "line_no", features_array(t))
+    return t.select("batch", "line_no", features_array())
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

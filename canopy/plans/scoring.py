@@ -75,7 +75,7 @@ def end_to_end_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_leaf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labeled row with its leaf's class counts, class shares and predicted class."""
     model = multiclass_on_observations(spark, tables_dir)
-    return model.transform(observations(spark, tables_dir)).select("obs_id", *leaf_scores(None))
+    return model.transform(observations(spark, tables_dir)).select("obs_id", *leaf_scores())
 
 
 def tree_model_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +86,6 @@ def tree_model_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "end_to_end_scoring", "multiclass_on_observations", "score_test_ensemble", "score_test_multiclass",
-    "tree_leaf_scores", "tree_model_nodes",
+    "ENSEMBLE_COLUMNS", "end_to_end_scoring", "multiclass_on_observations", "score_test_ensemble",
+    "score_test_multiclass", "test_rows", "tree_leaf_scores", "tree_model_nodes",
 ]

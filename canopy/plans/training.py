@@ -24,7 +24,6 @@ from canopy.operators.models import (
     Specialist,
     fit_ensemble,
     fit_multiclass,
-    override_stage,
     run_concurrently,
 )
 from canopy.operators.trees import fit_tree
@@ -231,6 +230,6 @@ def ensemble_spec_default() -> EnsembleSpec:
 
 __all__ = [
     "accuracy_report", "ensemble_holdout_evaluation", "ensemble_training_run", "holdout_evaluation",
-    "multiclass_training_run", "one_vs_rest_training_run", "override_stage", "pca_k_holdout_search",
+    "holdout_split", "multiclass_training_run", "one_vs_rest_training_run", "pca_k_holdout_search",
     "run_experiments",
 ]
