@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from canopy.functions.lines import DECIMAL as _DEC
 from canopy.functions.lines import NONFINITE_NAME as _NAME
 from canopy.functions.lines import field_count, strip_cr, strip_trailing_empty
+from canopy.operators.models import run_concurrently
 from canopy.sources import raw_lines
 from canopy.sources.tables import FEATURES, label_lines, test_lines, train_lines
 from canopy.sources.writers import labeled_csv_sink, write_once
@@ -57,11 +58,18 @@ def ingest_training_tables(
     finally:
         checked.unpersist()
     training = spark.read.parquet(paths["training"])
-    write_once(spark, paths["features"], lambda: training.select("batch", "line_no", *FEATURES))
-    write_once(spark, paths["labels"], lambda: training.select("batch", "line_no", "label"))
-    if not is_complete(spark, paths["training_csv"]):
-        labeled_csv_sink(training, paths["training_csv"], ["label", *FEATURES], ["batch", "line_no"],
-                         overwrite=True)
+
+    def csv() -> None:
+        if not is_complete(spark, paths["training_csv"]):
+            labeled_csv_sink(training, paths["training_csv"], ["label", *FEATURES], ["batch", "line_no"],
+                             overwrite=True)
+
+    # The three derived outputs read the written training table and are independent jobs.
+    run_concurrently([
+        lambda: write_once(spark, paths["features"], lambda: training.select("batch", "line_no", *FEATURES)),
+        lambda: write_once(spark, paths["labels"], lambda: training.select("batch", "line_no", "label")),
+        csv,
+    ])
     return paths
 
 
