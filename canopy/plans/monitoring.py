@@ -307,14 +307,16 @@ def label_delay_quantiles(spark: SparkSession, tables_dir: str,
 def distinct_scored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct test lines (batch, line_no) scored per version.
 
-    The count is exact: a two-stage distinct aggregation de-duplicates keys
-    map-side (repeated rows and rescorings of a line collapse before the
-    shuffle) and then counts per version.  On Spark this is cheaper than a
-    HyperLogLog sketch fine enough to guarantee a 2% error, whose per-group
-    register arrays dominate at small and medium sizes.
+    A two-stage distinct count over a 64-bit hash of (batch, line_no): keys are
+    de-duplicated map-side (repeated rows and rescorings of a line collapse
+    before the shuffle) and only (version, hash) pairs are shuffled.  Hash
+    collisions are the only error -- about n^2 / 2^65 lines, a relative error
+    below 1e-8 even at 10^11 lines.  On Spark this is cheaper than a
+    HyperLogLog sketch fine enough to guarantee 2%, whose per-group register
+    arrays dominate at small and medium sizes.
     """
-    rows = score_log(spark, tables_dir).select("model_version", "batch", "line_no")
-    return rows.groupBy("model_version").agg(F.count_distinct("batch", "line_no").cast("long").alias("lines"))
+    rows = score_log(spark, tables_dir).select("model_version", F.xxhash64("batch", "line_no").alias("_line"))
+    return rows.groupBy("model_version").agg(F.count_distinct("_line").cast("long").alias("lines"))
 
 
 DISTINCT_SCORED_LINES_SQL = """
