@@ -68,6 +68,16 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_numbered_csv(spark: SparkSession, path: str, labeled: bool = False, width: int | None = None) -> DataFrame:
+    """Like :func:`read_numeric_csv`, plus ``row_id``, the line's position in its
+    file.  Positions are what pair files, so here a blank line is an error."""
+    width = width or infer_width(spark, path)
+    checked = check_feature_text(number_lines(spark, path), "text", width=width)
+    values = _guarded(checked, F.concat(F.lit("line "), F.col("line_no").cast("string")))
+    return checked.select(F.col("line_no").alias("row_id"),
+                          *[values[i].alias(c) for i, c in enumerate(_columns(width, labeled))])
+
+
 def positional_join(spark: SparkSession, labels_path: str, features_path: str,
                     width: int | None = None) -> DataFrame:
     """Pair line i of the label file with line i of the feature file.

@@ -115,3 +115,24 @@ def test_prediction_export_in_sorted_parts(spark, scratch):
         with open(f) as fh:
             lines += fh.read().splitlines()
     assert lines == [f"{float(i % 5)}" for i in range(1, 3001)]
+
+
+def test_file_ingestion_builds_five_outputs_once(spark, scratch):
+    from canopy.plans.file_ingestion import ingest_numeric_files
+
+    labels = _write(scratch, "y.csv", "2\n0\n4\n1\n")
+    feats = _write(scratch, "x.csv", "1;2\n3;4\n5;6\n7;8\n")
+    test = _write(scratch, "t.csv", "9;9\n1;0\n")
+    paths = ingest_numeric_files(spark, labels, feats, test, scratch + "/out")
+    import glob
+
+    with open(sorted(glob.glob(paths["train_csv"] + "/part-*"))[0]) as fh:
+        first = fh.readline().strip()
+    assert first == "2.0;1.0;2.0"
+    train = spark.read.parquet(paths["train"]).orderBy("row_id").collect()
+    assert [tuple(r) for r in train] == [(1, 2.0, 1.0, 2.0), (2, 0.0, 3.0, 4.0), (3, 4.0, 5.0, 6.0), (4, 1.0, 7.0, 8.0)]
+    assert spark.read.parquet(paths["y_train"]).columns == ["row_id", "label"]
+    assert [tuple(r) for r in spark.read.parquet(paths["test"]).orderBy("row_id").collect()] == [(1, 9.0, 9.0), (2, 1.0, 0.0)]
+    stamp = os.path.getmtime(paths["x_train"] + "/_SUCCESS")
+    ingest_numeric_files(spark, labels, feats, test, scratch + "/out")
+    assert os.path.getmtime(paths["x_train"] + "/_SUCCESS") == stamp
