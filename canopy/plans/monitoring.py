@@ -280,6 +280,22 @@ def daily_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# While a version has fewer labeled rows than the sketch accuracy, the
+# estimate is exact: the smallest delay whose rank reaches q * n.
+LABEL_DELAY_QUANTILES_SQL = """
+WITH d AS (SELECT model_version, (epoch_us(labeled_at) - epoch_us(scored_at)) // 1000000 AS delay
+           FROM (SELECT DISTINCT * FROM score_log) WHERE label IS NOT NULL AND labeled_at IS NOT NULL),
+r AS (SELECT model_version, delay, row_number() OVER (PARTITION BY model_version ORDER BY delay) AS rn,
+             count(*) OVER (PARTITION BY model_version) AS n FROM d)
+SELECT model_version, 0.5 AS q, (min(delay) FILTER (WHERE rn >= 0.5 * n))::BIGINT AS delay_seconds
+FROM r GROUP BY model_version
+UNION ALL
+SELECT model_version, 0.9, (min(delay) FILTER (WHERE rn >= 0.9 * n))::BIGINT FROM r GROUP BY model_version
+UNION ALL
+SELECT model_version, 0.99, (min(delay) FILTER (WHERE rn >= 0.99 * n))::BIGINT FROM r GROUP BY model_version
+"""
+
+
 def label_delay_quantiles(spark: SparkSession, tables_dir: str,
                           quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
                           accuracy: int = 10000) -> DataFrame:

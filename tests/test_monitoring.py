@@ -16,7 +16,7 @@ WITH_SQL = [
     "score_log_dedup", "ensemble_override", "override_sources", "override_gain", "evaluation_report",
     "confusion_matrix", "confusion_matrix_pct", "per_class_metrics", "specialist_scores", "rows_by_outcome",
     "confusion_top_pairs", "daily_accuracy", "accuracy_by_batch", "served_class_counts", "distinct_scored_lines",
-    "specialist_override_precision", "class_mix_by_month",
+    "specialist_override_precision", "class_mix_by_month", "label_delay_quantiles",
 ]
 
 
