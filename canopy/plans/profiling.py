@@ -120,6 +120,18 @@ def feature_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return covariance_pairs(observations(spark, tables_dir), FEATURES)
 
 
+# While the row count is below the sketch accuracy the thresholds are exact:
+# for each j, the smallest value whose rank reaches j / 32 of the rows.
+TREE_SPLIT_CANDIDATES_SQL = """
+WITH long AS (SELECT unnest(range(180)) AS feature, unnest([""" + ", ".join(FEATURES) + """]) AS v FROM observations),
+r AS (SELECT feature, v, row_number() OVER (PARTITION BY feature ORDER BY v) AS rn,
+             count(*) OVER (PARTITION BY feature) AS n FROM long),
+j AS (SELECT unnest(range(1, 32)) AS j)
+SELECT r.feature::INTEGER AS feature, j.j::INTEGER AS j, min(r.v) AS threshold
+FROM r JOIN j ON r.rn >= j.j / 32 * r.n GROUP BY r.feature, j.j
+"""
+
+
 def tree_split_candidates(spark: SparkSession, tables_dir: str, bins: int = 32,
                           accuracy: int = 10000) -> DataFrame:
     """``bins - 1`` approximate quantile thresholds per feature (j / bins for j = 1..bins-1).

@@ -13,7 +13,7 @@ from canopy.workspace import job_dir
 from tests.compare import assert_same, duck
 
 
-@pytest.mark.parametrize("name", ["class_counts", "distinct_classes", "specialist_labels"])
+@pytest.mark.parametrize("name", ["class_counts", "distinct_classes", "specialist_labels", "tree_split_candidates"])
 def test_matches_sql(spark, sf001, name):
     assert_same(getattr(profiling, name)(spark, sf001), duck(sf001, getattr(profiling, name.upper() + "_SQL")))
 
