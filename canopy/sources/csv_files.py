@@ -51,7 +51,11 @@ def read_numeric_csv(spark: SparkSession, path: str, labeled: bool = False, widt
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text file(s) at ``path`` with its 1-based ``line_no`` in
-    its ``file``; blank lines keep their place."""
+    its ``file``; blank lines keep their place.
+
+    The per-row ids depend only on how files are cut into splits, which is
+    fixed for a given listing and split size, so a retried task or a second
+    read of the same files reproduces them exactly."""
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
