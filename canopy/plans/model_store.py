@@ -65,3 +65,18 @@ def ensemble_on_observations(spark: SparkSession, tables_dir: str) -> PipelineMo
     path = job_dir(spark, "models", tables_dir) + "/ensemble"
     return load_or_fit(spark, path, lambda: fit_ensemble(
         observations(spark, tables_dir), FEATURES, default_ensemble(), basis=pca_basis(spark, tables_dir)))
+
+
+def multiclass_on_training_split(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The k 79 multiclass model fitted on the training four fifths of the observations."""
+    path = job_dir(spark, "models", tables_dir) + "/multiclass_k79_train"
+    return load_or_fit(spark, path, lambda: fit_multiclass(
+        training_rows(spark, tables_dir, "train"), FEATURES, BASE_K, basis=pca_basis(spark, tables_dir, "train")))
+
+
+def ensemble_on_training_split(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The default ensemble fitted on the training four fifths of the observations."""
+    path = job_dir(spark, "models", tables_dir) + "/ensemble_train"
+    return load_or_fit(spark, path, lambda: fit_ensemble(
+        training_rows(spark, tables_dir, "train"), FEATURES, default_ensemble(),
+        basis=pca_basis(spark, tables_dir, "train")))

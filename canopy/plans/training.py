@@ -22,8 +22,6 @@ from canopy.operators.models import (
     EnsembleSpec,
     FittedFeatures,
     Specialist,
-    fit_ensemble,
-    fit_multiclass,
     run_concurrently,
 )
 from canopy.operators.trees import fit_tree
@@ -71,9 +69,10 @@ def _basis(spark: SparkSession, tables_dir: str, part: str = "all"):
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PCA (k 79) + tree fitted on four fifths; accuracy and confusion on the held-out fifth."""
-    train, held = holdout_split(observations(spark, tables_dir))
-    model = fit_multiclass(train, FEATURES, BASE_K, basis=_basis(spark, tables_dir, "train"))
-    return accuracy_report(model.transform(held))
+    from canopy.plans.model_store import multiclass_on_training_split
+
+    held = holdout_split(observations(spark, tables_dir))[1]
+    return accuracy_report(multiclass_on_training_split(spark, tables_dir).transform(held))
 
 
 def ensemble_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +85,27 @@ def ensemble_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ensemble_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ensemble fitted on four fifths, evaluated on the held-out fifth."""
-    train, held = holdout_split(observations(spark, tables_dir))
-    model = fit_ensemble(train, FEATURES, ensemble_spec_default(), basis=_basis(spark, tables_dir, "train"))
-    return accuracy_report(model.transform(held), "label", "result")
+    from canopy.plans.model_store import ensemble_on_training_split
+
+    held = holdout_split(observations(spark, tables_dir))[1]
+    return accuracy_report(ensemble_on_training_split(spark, tables_dir).transform(held), "label", "result")
+
+
+def ensemble_holdout_specialists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts, recall and false positives per true negative of each of
+    the ensemble's specialists (fitted on four fifths) on the held-out fifth --
+    the held-out view for choosing their PCA widths."""
+    from canopy.plans.model_store import ensemble_on_training_split
+
+    held = holdout_split(observations(spark, tables_dir))[1]
+    scored = ensemble_on_training_split(spark, tables_dir).transform(held)
+    spec = ensemble_spec_default()
+    unpivot = ", ".join(f"{float(s.target)}D, {int(s.pca_k)}, prediction{s.suffix}" for s in spec.specialists)
+    rows = scored.selectExpr("label", f"stack({len(spec.specialists)}, {unpivot}) AS (target, pca_k, pred)")
+    truth = F.when(F.col("label") == F.col("target"), F.lit(0.0)).otherwise(F.lit(1.0))
+    counts = metrics.one_vs_rest_counts(rows.withColumn("truth", truth), "truth", "pred", ["target", "pca_k"])
+    return metrics.one_vs_rest_rates(counts).select(
+        "target", F.col("pca_k").cast("int").alias("pca_k"), "tp", "fn", "fp", "tn", "target_recall", "fp_per_tn")
 
 
 def one_vs_rest_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +246,8 @@ def ensemble_spec_default() -> EnsembleSpec:
 
 
 __all__ = [
-    "accuracy_report", "ensemble_holdout_evaluation", "ensemble_training_run", "holdout_evaluation",
+    "accuracy_report", "ensemble_holdout_evaluation", "ensemble_holdout_specialists", "ensemble_training_run",
+    "holdout_evaluation",
     "holdout_split", "multiclass_training_run", "one_vs_rest_training_run", "pca_k_holdout_search",
     "run_experiments",
 ]

@@ -149,3 +149,14 @@ def test_scoring_exports_in_line_order(spark, sf001):
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.read().splitlines() == [str(r.result) for r in scored]
+
+
+def test_holdout_specialists_laws(spark, sf001):
+    rows = training.ensemble_holdout_specialists(spark, sf001).collect()
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    held = obs.where("pmod(obs_id, 5) = 0")
+    n = held.count()
+    assert sorted((r.target, r.pca_k) for r in rows) == [(0.0, 100), (3.0, 140), (4.0, 165)]
+    for r in rows:
+        assert r.tp + r.fn + r.fp + r.tn == n
+        assert r.tp + r.fn == held.where(f"label = {r.target}").count()
