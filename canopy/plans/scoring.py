@@ -5,9 +5,10 @@ Test rows are the valid lines of each test batch's latest copy, as written by
 saved as ``PipelineModel`` folders beside the outputs, and applied without
 refitting; a rerun loads the saved model instead of fitting again.
 
-Scoring is a row-wise projection (no shuffle); only the final export sorts by
-(batch, line_no) -- in parallel over range partitions -- and concatenates into
-the one result file the export calls for.
+Scoring is a row-wise projection (no shuffle) written once as a Parquet table
+beside the export; the export and the returned rows read that table.  Only the
+export sorts by (batch, line_no) -- in parallel over range partitions -- and
+concatenates into the one result file it calls for.
 """
 
 from __future__ import annotations
@@ -24,12 +25,19 @@ from canopy.plans.model_store import (
     multiclass_on_observations,
 )
 from canopy.sources.tables import FEATURES, label_lines, observations, test_lines, train_lines
-from canopy.sources.writers import prediction_csv_sink
+from canopy.sources.writers import prediction_csv_sink, write_once
 from canopy.workspace import job_dir
 
 ENSEMBLE_COLUMNS = ["prediction", "prediction4", "prediction0", "prediction3", "result"]
 
 
+def _scored_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """Score once into a Parquet table at ``path`` (skipped when complete) and
+    read it back, so the export and the caller never apply the models again."""
+    write_once(spark, path, build)
+    return spark.read.parquet(path)
+
+
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid test rows (batch, line_no, c0..c179), ingesting them when needed."""
     paths = ingest_test_tables(spark, test_lines(spark, tables_dir), job_dir(spark, "ingest_test_set", tables_dir))
@@ -39,20 +47,20 @@ def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_test_multiclass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every valid test line with the k 79 multiclass model; export the
     predictions as one headerless CSV file in (batch, line_no) order."""
-    model = multiclass_on_observations(spark, tables_dir)
-    scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", "prediction")
-    out = job_dir(spark, "score_test_multiclass", tables_dir) + "/predictions"
-    prediction_csv_sink(scored, "prediction", out, ["batch", "line_no"], overwrite=True)
+    out = job_dir(spark, "score_test_multiclass", tables_dir)
+    scored = _scored_once(spark, f"{out}/scores", lambda: multiclass_on_observations(spark, tables_dir).transform(
+        test_rows(spark, tables_dir)).select("batch", "line_no", "prediction"))
+    prediction_csv_sink(scored, "prediction", f"{out}/predictions", ["batch", "line_no"], overwrite=True)
     return scored
 
 
 def score_test_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid test line with the base tree, the three specialists and
     the priority override; export ``result`` as one CSV file in line order."""
-    model = ensemble_on_observations(spark, tables_dir)
-    scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS)
-    out = job_dir(spark, "score_test_ensemble", tables_dir) + "/results"
-    prediction_csv_sink(scored, "result", out, ["batch", "line_no"], overwrite=True)
+    out = job_dir(spark, "score_test_ensemble", tables_dir)
+    scored = _scored_once(spark, f"{out}/scores", lambda: ensemble_on_observations(spark, tables_dir).transform(
+        test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS))
+    prediction_csv_sink(scored, "result", f"{out}/results", ["batch", "line_no"], overwrite=True)
     return scored
 
 
@@ -67,7 +75,8 @@ def end_to_end_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "end_to_end_scoring", tables_dir)
     training = spark.read.parquet(train_paths["training"])
     model = load_or_fit(spark, f"{out}/ensemble", lambda: fit_ensemble(training, FEATURES, default_ensemble()))
-    scored = model.transform(test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS)
+    scored = _scored_once(spark, f"{out}/scores", lambda: model.transform(test_rows(spark, tables_dir)).select(
+        "batch", "line_no", *ENSEMBLE_COLUMNS))
     prediction_csv_sink(scored, "result", f"{out}/results", ["batch", "line_no"], overwrite=True)
     return scored
 
