@@ -123,3 +123,21 @@ def test_incremental_merge_is_cutoff_independent(spark, sf001, scratch, cutoff):
     assert not incremental.apply_increment(spark, feats, labels, scratch, "1")
     assert _same(incremental.merge_in_increments(spark, feats, labels, scratch, cutoff), want,
                  ["batch", "line_no", "label", "features"])
+
+
+def test_streaming_class_mix_matches_batch(spark, sf001, scratch):
+    import shutil
+
+    from canopy.plans.monitoring import class_mix_by_month
+    from canopy.streaming import class_mix
+
+    log = spark.read.parquet(f"{sf001}/score_log.parquet")
+    _drop_files(log, scratch + "/all", "log", 2, ["scored_at"])
+    # Retried writes arriving in a later file.
+    _drop_files(log.where(F.pmod("score_id", F.lit(4)) == 1), scratch + "/late", "late", 1, ["score_id"])
+    src, out = scratch + "/src", scratch + "/out"
+    for folder in ("all", "late"):
+        shutil.copytree(f"{scratch}/{folder}", src, dirs_exist_ok=True)
+        target = class_mix.class_mix_stream(spark, confusion.score_log_stream(spark, src, "*.parquet", 1), out)
+    cols = ["model_version", "month", "class", "served", "actual", "served_share", "actual_share"]
+    assert _same(class_mix.with_shares(spark.read.parquet(target)), class_mix_by_month(spark, sf001), cols)
