@@ -84,3 +84,16 @@ def test_streaming_confusion_counts_match_sql(spark, tables, tmp_path):
     log = confusion.score_log_stream(spark, tables, "score_log.parquet")
     target = confusion.confusion_count_stream(spark, log, str(tmp_path / "out"))
     assert_same(spark.read.parquet(target), duck(tables, confusion.STREAMING_CONFUSION_COUNTS_SQL))
+
+
+@pytest.mark.parametrize("name", ["daily_accuracy", "served_class_counts", "class_mix_by_month"])
+def test_days_and_months_ignore_the_session_time_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = getattr(monitoring, name)(spark, sf001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    from tests.compare import rows
+
+    want = duck(sf001, getattr(monitoring, name.upper() + "_SQL"))
+    assert rows(got, list(got.columns)) == rows(want, list(got.columns))
