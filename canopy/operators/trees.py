@@ -59,16 +59,26 @@ def leaf_scores(prefix: str = "") -> list[F.Column]:
 def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel, path: str) -> DataFrame:
     """One row per node of a fitted tree, read from the model's saved form.
 
-    Columns: node_id, prediction, impurity, class_counts, rows, gain,
-    left_child, right_child (-1 for leaves), feature, threshold (NULL for
-    leaves), is_leaf.  Sibling leaves with the same prediction are merged by
-    Spark when the model is built.
+    Columns: node_id, depth (root 0), prediction, impurity, class_counts,
+    rows, gain, left_child, right_child (-1 for leaves), feature, threshold
+    (NULL for leaves), is_leaf.  Sibling leaves with the same prediction are
+    merged by Spark when the model is built.
     """
     model.write().overwrite().save(path)
     data = spark.read.parquet(f"{path}/data")
+    # Depths follow from the child links; a tree has at most 2^(depth+1) - 1
+    # nodes, so the links are small whatever the training data.
+    links = {r["id"]: (r["leftChild"], r["rightChild"]) for r in data.select("id", "leftChild", "rightChild").collect()}
+    children = {c for pair in links.values() for c in pair if c >= 0}
+    depth, frontier = {}, [(n, 0) for n in links if n not in children]
+    while frontier:
+        node, d = frontier.pop()
+        depth[node] = d
+        frontier += [(c, d + 1) for c in links[node] if c >= 0]
+    depths = spark.createDataFrame(sorted(depth.items()), "id int, depth int")
     leaf = F.col("leftChild") < 0
-    return data.select(
-        F.col("id").alias("node_id"),
+    return data.join(depths, "id").select(
+        F.col("id").alias("node_id"), "depth",
         "prediction", "impurity",
         F.col("impurityStats").alias("class_counts"),
         F.col("rawCount").alias("rows"),

@@ -82,6 +82,7 @@ def test_tree_on_separable_rows(spark, scratch):
     tree = fit_tree(vec, "label", "features", 2)
     nodes = tree_nodes(spark, tree, scratch + "/tree").orderBy("node_id").collect()
     assert len(nodes) == 3
+    assert [n.depth for n in nodes] == [0, 1, 1]
     assert nodes[0].threshold == 5.0 and nodes[0].feature == 0 and not nodes[0].is_leaf
     assert tree.transform(vec).where("prediction != label").count() == 0
 
@@ -160,3 +161,13 @@ def test_holdout_specialists_laws(spark, sf001):
     for r in rows:
         assert r.tp + r.fn + r.fp + r.tn == n
         assert r.tp + r.fn == held.where(f"label = {r.target}").count()
+
+
+def test_tree_nodes_are_consistent(spark, sf001):
+    nodes = {r.node_id: r for r in scoring.tree_model_nodes(spark, sf001).collect()}
+    assert max(r.depth for r in nodes.values()) <= 5
+    for r in nodes.values():
+        if not r.is_leaf:
+            left, right = nodes[r.left_child], nodes[r.right_child]
+            assert left.depth == right.depth == r.depth + 1
+            assert left.rows + right.rows == r.rows
