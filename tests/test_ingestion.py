@@ -98,9 +98,13 @@ SQL_JOBS = ["ingest_training_set", "ingest_test_set", "rejected_lines", "batch_c
             "resent_batches", "line_width_check", "nonfinite_values"]
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", SQL_JOBS)
-def test_jobs_match_sql(spark, sf001, name):
-    assert_same(getattr(ingestion, name)(spark, sf001), duck(sf001, getattr(ingestion, name.upper() + "_SQL")))
+def test_jobs_match_sql(spark, data_root, tables, name):
+    path = f"{data_root}/{tables}"
+    if not os.path.exists(f"{path}/train_lines.parquet"):
+        pytest.skip(f"no tables in {path}")
+    assert_same(getattr(ingestion, name)(spark, path), duck(path, getattr(ingestion, name.upper() + "_SQL")))
 
 
 def test_batch_class_counts_sum_to_training_rows(spark, sf001):

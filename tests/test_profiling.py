@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 
 import numpy as np
 import pytest
@@ -13,9 +14,13 @@ from canopy.workspace import job_dir
 from tests.compare import assert_same, duck
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["class_counts", "distinct_classes", "specialist_labels", "tree_split_candidates"])
-def test_matches_sql(spark, sf001, name):
-    assert_same(getattr(profiling, name)(spark, sf001), duck(sf001, getattr(profiling, name.upper() + "_SQL")))
+def test_matches_sql(spark, data_root, tables, name):
+    path = f"{data_root}/{tables}"
+    if not os.path.exists(f"{path}/observations.parquet"):
+        pytest.skip(f"no tables in {path}")
+    assert_same(getattr(profiling, name)(spark, path), duck(path, getattr(profiling, name.upper() + "_SQL")))
 
 
 def _close(got, want):
