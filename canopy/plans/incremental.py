@@ -32,8 +32,8 @@ def apply_increment(spark: SparkSession, features: DataFrame, labels: DataFrame,
     if is_complete(spark, marker):
         return False
     rows = features.withColumn("source", F.lit("features")).unionByName(labels.withColumn("source", F.lit("labels")))
-    path = upsert.land(rows, f"{out_dir}/landing", name)
-    touched = spark.read.schema(upsert.LANDING_SCHEMA).parquet(path)
+    upsert.land(rows, f"{out_dir}/landing", name)
+    touched = upsert.touched_batches(rows)
     rebuilt = upsert.rebuild_training(upsert.read_landing(spark, f"{out_dir}/landing", touched))
     rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -42,9 +42,13 @@ def ingest_training_stream(spark: SparkSession, features: DataFrame, labels: Dat
     landing, state = f"{out_dir}/landing", f"{out_dir}/ingested"
 
     def handle(micro: DataFrame, epoch: int) -> None:
-        path = upsert.land(micro, landing, str(epoch))
-        touched = spark.read.schema(upsert.LANDING_SCHEMA).parquet(path)
-        upsert.replace_batches(upsert.rebuild_training(upsert.read_landing(spark, landing, touched)), state)
+        micro = micro.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            upsert.land(micro, landing, str(epoch))
+            touched = upsert.touched_batches(micro)
+            upsert.replace_batches(upsert.rebuild_training(upsert.read_landing(spark, landing, touched)), state)
+        finally:
+            micro.unpersist()
 
     _run(features.unionByName(labels), handle, f"{out_dir}/checkpoint")
     return state
@@ -58,18 +62,22 @@ def ingest_test_stream(spark: SparkSession, lines: DataFrame, out_dir: str,
     landing, state, predictions = f"{out_dir}/landing", f"{out_dir}/ingested", f"{out_dir}/predictions"
 
     def handle(micro: DataFrame, epoch: int) -> None:
-        path = upsert.land(micro, landing, str(epoch))
-        touched = spark.read.schema(upsert.LANDING_SCHEMA).parquet(path)
-        rebuilt = upsert.rebuild_test(upsert.read_landing(spark, landing, touched))
-        if model is None:
-            upsert.replace_batches(rebuilt, state)
-            return
-        rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
+        micro = micro.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert.replace_batches(rebuilt, state)
-            upsert.replace_batches(score_checked(model, rebuilt), predictions)
+            upsert.land(micro, landing, str(epoch))
+            touched = upsert.touched_batches(micro)
+            rebuilt = upsert.rebuild_test(upsert.read_landing(spark, landing, touched))
+            if model is None:
+                upsert.replace_batches(rebuilt, state)
+                return
+            rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                upsert.replace_batches(rebuilt, state)
+                upsert.replace_batches(score_checked(model, rebuilt), predictions)
+            finally:
+                rebuilt.unpersist()
         finally:
-            rebuilt.unpersist()
+            micro.unpersist()
 
     _run(lines, handle, f"{out_dir}/checkpoint")
     return state

@@ -1,8 +1,9 @@
 """Batch-keyed upserts shared by streaming and incremental ingestion.
 
 Raw lines arrive in increments (stream micro-batches or scheduled loads).
-Each increment is first **landed** as-is in its own folder, written with
-overwrite so that replaying an increment rewrites the same files.  Then only
+Each increment is first **landed** as-is under ``batch=/increment=/source=``
+folders, replacing only its own folders so that replaying an increment
+rewrites the same files.  Then only
 the batches the increment touched are **rebuilt** from every landed copy (the
 latest copy per batch may have landed earlier, or a late older copy may land
 now) and their partitions of the state table are replaced with dynamic
@@ -17,15 +18,17 @@ one.  Readers select valid rows (the training or test table) or rejected rows
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.sources import raw_lines
-from canopy.workspace import exists
+from canopy.workspace import exists, list_dirs
 
 LANDING_SCHEMA = "source string, batch string, line_no bigint, text string, received_at timestamp"
-# Touched batch names are gathered on the driver (to prune landing folders)
-# only up to this many; larger increments use a semi-join instead.
+# Touched batch names are gathered on the driver (to read only their landing
+# folders) up to this many; larger increments use a semi-join instead.
 PRUNE_LIMIT = 10000
 
 TRAINING_STATE_SCHEMA = (
@@ -35,24 +38,37 @@ TRAINING_STATE_SCHEMA = (
 TEST_STATE_SCHEMA = "line_no bigint, received_at timestamp, reason string, values array<double>, batch string"
 
 
-def land(rows: DataFrame, landing_dir: str, increment: str) -> str:
-    """Write one increment of raw lines (with a ``source`` column) to its own
-    folder, partitioned by source and batch; rewriting it is idempotent."""
-    path = f"{landing_dir}/increment={increment}"
-    rows.select("source", "batch", "line_no", "text", "received_at").write.mode("overwrite").partitionBy(
-        "source", "batch").parquet(path)
-    return path
+def land(rows: DataFrame, landing_dir: str, increment: str) -> None:
+    """Write one increment of raw lines (with a ``source`` column) under
+    ``batch=/increment=/source=`` folders.  Dynamic partition overwrite
+    replaces exactly this increment's folders, so a replay is idempotent."""
+    (rows.select("source", "batch", "line_no", "text", "received_at", F.lit(increment).alias("increment"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch", "increment", "source").parquet(landing_dir))
+
+
+def touched_batches(rows: DataFrame) -> DataFrame:
+    """The batches an increment delivered lines for."""
+    return rows.select("batch").distinct()
 
 
 def read_landing(spark: SparkSession, landing_dir: str, touched: DataFrame) -> DataFrame:
-    """Every landed line of the ``touched`` batches, all increments."""
-    landed = spark.read.schema(LANDING_SCHEMA + ", increment string").option("basePath", landing_dir).parquet(
-        landing_dir)
-    names = touched.select("batch").distinct().limit(PRUNE_LIMIT + 1).collect()
+    """Every landed line of the ``touched`` batches, all increments.
+
+    Batch folders sit at the top of the landing folder, so only the touched
+    batches' folders are read: one listing of the landing root, never a
+    listing of every landed file."""
+    schema = LANDING_SCHEMA + ", increment string"
+    names = [r["batch"] for r in touched.limit(PRUNE_LIMIT + 1).collect()]
     if len(names) <= PRUNE_LIMIT:
-        # A literal list prunes the batch folders of every increment.
-        return landed.where(F.col("batch").isin([r["batch"] for r in names]))
-    return landed.join(touched.select("batch").distinct(), "batch", "left_semi")
+        folders = {unquote(d.split("=", 1)[1]): f"{landing_dir}/{d}"
+                   for d in list_dirs(spark, landing_dir) if d.startswith("batch=")}
+        paths = [folders[b] for b in names if b in folders]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", landing_dir).parquet(*paths)
+    landed = spark.read.schema(schema).option("basePath", landing_dir).parquet(landing_dir)
+    return landed.join(touched, "batch", "left_semi")
 
 
 def rebuild_training(landed: DataFrame) -> DataFrame:

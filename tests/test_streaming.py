@@ -141,3 +141,21 @@ def test_streaming_class_mix_matches_batch(spark, sf001, scratch):
         target = class_mix.class_mix_stream(spark, confusion.score_log_stream(spark, src, "*.parquet", 1), out)
     cols = ["model_version", "month", "class", "served", "actual", "served_share", "actual_share"]
     assert _same(class_mix.with_shares(spark.read.parquet(target)), class_mix_by_month(spark, sf001), cols)
+
+
+def test_landing_reads_only_touched_batches_and_replays_idempotently(spark, scratch):
+    import datetime as _dt
+
+    ts = _dt.datetime(2026, 5, 1, tzinfo=_dt.timezone.utc)
+    # Made-up batch names; one needs escaping in a folder name.
+    rows = spark.createDataFrame(
+        [("features", "b:1 50%", 1, "x", ts), ("features", "b:1 50%", 2, "y", ts), ("labels", "plain", 1, "2", ts)],
+        "source string, batch string, line_no bigint, text string, received_at timestamp")
+    landing = scratch + "/landing"
+    upsert.land(rows, landing, "7")
+    upsert.land(rows, landing, "7")  # a replayed increment rewrites, never adds
+    touched = spark.createDataFrame([("b:1 50%",)], "batch string")
+    got = upsert.read_landing(spark, landing, touched).orderBy("line_no").collect()
+    assert [(r.batch, r.line_no, r.text, r.increment) for r in got] == [("b:1 50%", 1, "x", "7"), ("b:1 50%", 2, "y", "7")]
+    both = upsert.read_landing(spark, landing, upsert.touched_batches(rows))
+    assert both.count() == 3
