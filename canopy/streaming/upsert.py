@@ -52,21 +52,35 @@ def touched_batches(rows: DataFrame) -> DataFrame:
     return rows.select("batch").distinct()
 
 
+# Characters Spark writes as %XX in partition folder names: control
+# characters 0x01-0x1F, the delete character and " # % ' * / : = ? \ { [ ] ^.
+_ESCAPED_IN_FOLDER_NAMES = {chr(c) for c in range(1, 32)} | set("\"#%'*/:=?\\\x7f{[]^")
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder name Spark gives partition ``column`` = ``value``."""
+    return f"{column}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED_IN_FOLDER_NAMES else c for c in value)
+
+
 def read_landing(spark: SparkSession, landing_dir: str, touched: DataFrame) -> DataFrame:
     """Every landed line of the ``touched`` batches, all increments.
 
     Batch folders sit at the top of the landing folder, so only the touched
-    batches' folders are read: one listing of the landing root, never a
-    listing of every landed file."""
+    batches' folders are read; their names are built from the batch names
+    (a listing of the landing root is only the fallback), so the work on the
+    driver grows with the touched batches, never with all landed files."""
     schema = LANDING_SCHEMA + ", increment string"
     names = [r["batch"] for r in touched.limit(PRUNE_LIMIT + 1).collect()]
     if len(names) <= PRUNE_LIMIT:
-        folders = {unquote(d.split("=", 1)[1]): f"{landing_dir}/{d}"
-                   for d in list_dirs(spark, landing_dir) if d.startswith("batch=")}
-        paths = [folders[b] for b in names if b in folders]
-        if not paths:
+        paths = [f"{landing_dir}/{partition_folder('batch', b)}" for b in names]
+        found = [p for p in paths if exists(spark, p)]
+        if len(found) < len(paths):
+            folders = {unquote(d.split("=", 1)[1]): f"{landing_dir}/{d}"
+                       for d in list_dirs(spark, landing_dir) if d.startswith("batch=")}
+            found = [folders[b] for b in names if b in folders]
+        if not found:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", landing_dir).parquet(*paths)
+        return spark.read.schema(schema).option("basePath", landing_dir).parquet(*found)
     landed = spark.read.schema(schema).option("basePath", landing_dir).parquet(landing_dir)
     return landed.join(touched, "batch", "left_semi")
 

@@ -159,3 +159,18 @@ def test_landing_reads_only_touched_batches_and_replays_idempotently(spark, scra
     assert [(r.batch, r.line_no, r.text, r.increment) for r in got] == [("b:1 50%", 1, "x", "7"), ("b:1 50%", 2, "y", "7")]
     both = upsert.read_landing(spark, landing, upsert.touched_batches(rows))
     assert both.count() == 3
+
+
+def test_built_folder_names_match_the_written_ones(spark, scratch):
+    import datetime as _dt
+
+    from canopy.workspace import exists
+
+    ts = _dt.datetime(2026, 5, 1, tzinfo=_dt.timezone.utc)
+    # Made-up batch names covering the characters Spark escapes in folder names.
+    names = ["plain-1", "a:b", "50%", "x=y", "q?", "sl/ash", "br[ack]ets", "hat^", "quote'\"", "tab\tx", "sp ace"]
+    rows = spark.createDataFrame([("features", n, 1, "1", ts) for n in names],
+                                 "source string, batch string, line_no bigint, text string, received_at timestamp")
+    upsert.land(rows, scratch + "/landing", "1")
+    for n in names:
+        assert exists(spark, f"{scratch}/landing/{upsert.partition_folder('batch', n)}"), n
