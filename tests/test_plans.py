@@ -47,3 +47,15 @@ def test_pairing_reuses_the_dedup_partitioning(spark, sf001):
     assert len(re.findall(r"hashpartitioning\(batch#\d+, line_no#\d+L", plan)) == 2
     # The only other exchanges are the per-batch latest-arrival aggregates.
     assert len(re.findall(r"hashpartitioning\(batch#\d+, \d+\)", plan)) == 2
+
+
+def test_scoring_applies_models_before_the_sort_shuffle(spark, sf001):
+    from canopy.plans.model_store import ensemble_on_observations
+    from canopy.plans.scoring import test_rows
+
+    scored = ensemble_on_observations(spark, sf001).transform(test_rows(spark, sf001))
+    plan = plan_of(scored.orderBy("batch", "line_no").select("result"))
+    exchange = plan.index("Exchange rangepartitioning")
+    # Children print below their parents: the model stages run under the exchange.
+    assert plan.index("UDF(", exchange) > exchange
+    assert "UDF(" not in plan[:exchange]
