@@ -53,8 +53,8 @@ class Encoder:
         visible = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
         return array("I", [t.id for t in self.model.tokenize(space + visible)]).tobytes()
 
-    def _new(self, word: str) -> bytes:
-        """Ids of a word not seen yet, remembered."""
+    def word(self, word: str) -> bytes:
+        """Ids of a word with a space before it, or with none if it starts with a line feed."""
         stem = word.rstrip(".,")
         end = self.ends[word[len(stem) :]] if stem != word else b""
         if stem.isalpha():
@@ -63,7 +63,10 @@ class Encoder:
             ids = self.ends["\n"] + self._letters(stem[1:], "")
         else:
             ids, end = self._plain(word if word[:1] == "\n" else " " + word), b""
-        self.known[word] = ids = ids + end
+        return ids + end
+
+    def _new(self, word: str) -> bytes:
+        ids = self.known[word] = self.word(word)
         return ids
 
     def _encode(self, text: str) -> bytes:
