@@ -26,13 +26,14 @@ from canopy.llm.components import components
 #: 0.8 agree on none of the 53 bands once in ten million times.
 PERMUTATIONS = 160
 BAND = 6
-#: Candidates for the first comparison of each document.
+#: Candidates that each document is compared with in a turn, and the turns before all
+#: documents that are still apart are compared.
 FIRST = 2
+TURNS = 2
 #: Pairs whose signatures suggest less than this similarity aren't compared.  It is
-#: five standard deviations below 0.8.
-SUGGESTED = 0.62
-#: Sets up to this size are always compared: their signatures say less.
-SMALL = 40
+#: five standard deviations below 0.8.  In small sets the lowest and highest hash depend
+#: on each other, so their signatures say less.
+SUGGESTED, SUGGESTED_SMALL, SMALL = 0.62, 0.55, 40
 _PART = 512
 _WORDS = 2 * PERMUTATIONS // 64
 
@@ -117,49 +118,58 @@ def _alike(a: str, b: str) -> tuple[Column, Column]:
     apart = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(_WORDS)), F.lit(0))
     suggested = 1 - apart / PERMUTATIONS
     small, large = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
-    return suggested, (100 * small >= 80 * large) & ((small <= SMALL) | (suggested >= SUGGESTED))
+    least = F.when(small <= SMALL, SUGGESTED_SMALL).otherwise(SUGGESTED)
+    return suggested, (100 * small >= 80 * large) & (suggested >= least)
+
+
+def _offered(members: DataFrame, turn: int) -> DataFrame:
+    """The ``FIRST`` most similar of the documents that stand for each member's bands.
+
+    Two members of a band stand for it, others in each turn.  Only documents of
+    different components are offered to each other, as a < b.
+    """
+    key = F.xxhash64("doc_id", "band", F.lit(turn))
+    about = F.struct("doc_id", "n_shingles", "bits", "component")
+    heads = members.groupBy("band").agg(F.array(F.min_by(about, key), F.max_by(about, key)).alias("heads"))
+    suggested, worth = _alike("m", "h")
+    pairs = members.join(heads, "band").select(about.alias("m"), F.explode("heads").alias("h"))
+    pairs = pairs.where((F.col("m.component") != F.col("h.component")) & worth)
+    pairs = pairs.select(F.col("m.doc_id").alias("a"), F.col("h.doc_id").alias("b"), suggested.alias("suggested"))
+    ranked = F.sort_array(F.collect_set(F.struct("suggested", "b")), asc=False)  # at most two for each band
+    best = pairs.groupBy("a").agg(F.slice(ranked, 1, FIRST).alias("best")).select("a", F.explode("best.b").alias("b"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _split(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of bands that hold several components, with their component and the band's largest."""
+    named = members.drop("component", "largest").join(found, F.col("doc_id") == F.col("node"), "left").drop("node")
+    named = named.withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = named.groupBy("band", "component").count().groupBy("band")
+    largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
+    return common.written(named.join(largest.where("n > 1").drop("n"), "band"), "split-bands")
 
 
 def _link(signed: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
     """node and component of every linked document, for documents with different sets."""
     bands = signed.select("doc_id", "n_shingles", "bits", F.explode("bands").alias("band"))
-    # two documents stand for each band's bucket; only they are gathered for it
-    key = F.xxhash64("doc_id", "band")
-    about = F.struct("doc_id", "n_shingles", "bits")
-    heads = bands.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min_by(about, key).alias("first"), F.max_by(about, key).alias("last")
-    )
-    heads = common.written(heads.where("n > 1").select("band", F.array("first", "last").alias("heads")), "band-heads")
-    crowded = common.written(bands.join(heads.select("band"), "band", "left_semi"), "band-members")
-    members = crowded.select("doc_id").distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi")
+    crowded = common.written(bands.groupBy("band").count().where("count > 1").select("band"), "crowded-bands")
+    members = bands.join(crowded, "band", "left_semi").withColumn("component", F.col("doc_id"))
+    members = common.written(members, "band-members")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = common.written(texts.dropDuplicates(["doc_id"]), "candidate-texts")
-
-    suggested, worth = _alike("m", "h")
-    offered = crowded.join(heads, "band").select(F.struct("doc_id", "n_shingles", "bits").alias("m"), F.explode("heads").alias("h"))
-    offered = offered.where((F.col("m.doc_id") != F.col("h.doc_id")) & worth)
-    offered = offered.select(F.col("m.doc_id").alias("a"), F.col("h.doc_id").alias("b"), suggested.alias("suggested"))
-    ranked = F.sort_array(F.collect_set(F.struct("suggested", "b")), asc=False)  # at most two for each band
-    pairs = offered.groupBy("a").agg(F.slice(ranked, 1, FIRST).alias("best")).select("a", F.explode("best.b").alias("b"))
-    links = _confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, shingle_words, 80)
-
-    found = common.written(components(links), "components")
-    named = crowded.join(found, F.col("doc_id") == F.col("node"), "left").drop("node")
-    named = common.written(named.withColumn("component", F.coalesce("component", "doc_id")), "named-members")
-    # members outside their bucket's largest component, against all of the bucket
-    sizes = named.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
-    largest = common.written(largest.where("n > 1").drop("n"), "split-bands")
-    split = named.join(largest, "band")
-    suggested, worth = _alike("x", "y")
+    found = documents.sparkSession.createDataFrame([], "node long, component long")
+    for turn in range(TURNS):
+        found = components(found.union(_confirmed(_offered(members, turn), texts, shingle_words, 80)))
+        members = _split(members, found)
+    # all that are still apart: those outside their band's largest component against the whole band
+    _, worth = _alike("x", "y")
     apart = (
-        split.where("component != largest").alias("x")
-        .join(split.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & worth)
+        members.where("component != largest").alias("x")
+        .join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & worth)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
-    more = _confirmed(apart, texts, shingle_words, 80)
-    return common.written(components(found.union(more)), "components")
+    return components(found.union(_confirmed(apart, texts, shingle_words, 80)))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
