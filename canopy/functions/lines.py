@@ -43,12 +43,12 @@ def _c(c: str | Column) -> Column:
 
 def strip_cr(text: str | Column) -> Column:
     """The text without one trailing carriage return."""
-    return F.regexp_replace(_c(text), "\r$", "")
+    return F.regexp_replace(_c(text), r"\r\z", "")
 
 
 def strip_trailing_empty(text: Column) -> Column:
     """The text without trailing empty fields (trailing ``;``)."""
-    return F.regexp_replace(text, ";+$", "")
+    return F.regexp_replace(text, r";+\z", "")
 
 
 def field_count(text: Column) -> Column:
@@ -61,7 +61,7 @@ def _values_of(body: Column) -> Column:
 
 
 def _feature_reason_of(stripped: Column, body: Column, values: Column, width: int) -> Column:
-    numbers_only = rf"^(?:{_FIELD};){{{width - 1}}}{_FIELD}$"
+    numbers_only = rf"^(?:{_FIELD};){{{width - 1}}}{_FIELD}\z"
     # Every field is a decimal or a non-finite name here; a name parses to NaN
     # or an infinity (or not at all), and a decimal beyond the double range to
     # an infinity.
@@ -118,7 +118,7 @@ def label_reason(text: str | Column, classes=CLASSES) -> Column:
     value = body.try_cast("double")
     return (
         F.when(t1 == "", F.lit("empty"))
-        .when(~body.rlike(rf"^(?:{_DECIMAL_FAST}|{_NAME_FAST})$"), F.lit("not_number"))
+        .when(~body.rlike(rf"^(?:{_DECIMAL_FAST}|{_NAME_FAST})\z"), F.lit("not_number"))
         .when(F.isnull(value) | F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit("not_finite"))
         .when(~value.isin(*[F.lit(c) for c in classes]), F.lit("not_class"))
     )

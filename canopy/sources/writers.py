@@ -66,10 +66,12 @@ def prediction_csv_sink(df: DataFrame, column: str, path: str, order_by: Sequenc
     ``single_file=False`` range-sorted part files written in parallel (read in
     part-name order they give the same sequence).
 
-    The sort itself always runs in parallel on range partitions; for one file
-    only the final concatenation is a single task.
+    One file takes one task, which sorts only ``column`` and the ordering columns
+    as the last step before it writes them.
     """
-    ordered = df.orderBy(*order_by).select(column)
     if single_file:
-        ordered = ordered.coalesce(1)
+        narrow = df.select(*dict.fromkeys([column, *order_by]))
+        ordered = narrow.repartition(1).sortWithinPartitions(*order_by).select(column)
+    else:
+        ordered = df.orderBy(*order_by).select(column)
     ordered.write.mode(_mode(overwrite)).option("header", False).csv(path)

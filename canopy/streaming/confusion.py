@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.labels import served_class
 from canopy.streaming.upsert import read_state
-from canopy.workspace import job_dir
+from canopy.workspace import FILES_PER_TRIGGER, job_dir, stream_path
 
 SCORE_LOG_SCHEMA = (
     "score_id bigint, batch string, line_no bigint, model_version string, scored_at timestamp, "
@@ -31,11 +31,9 @@ COUNTS_SCHEMA = "model_version string, label double, prediction double, n bigint
 
 
 def score_log_stream(spark: SparkSession, folder: str, file_glob: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCORE_LOG_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    reader = spark.readStream.schema(SCORE_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(folder, file_glob))
 
 
 def confusion_count_stream(spark: SparkSession, log: DataFrame, out_dir: str) -> str:
@@ -58,7 +56,7 @@ def confusion_count_stream(spark: SparkSession, log: DataFrame, out_dir: str) ->
 
 def streaming_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero confusion cells per model version from the streamed scoring log."""
-    out = job_dir(spark, "streaming_confusion_counts", tables_dir)
+    out = job_dir(spark, "streaming_confusion_counts", tables_dir, follows_new_files=True)
     target = confusion_count_stream(spark, score_log_stream(spark, tables_dir, "score_log.parquet"), out)
     return read_state(spark, target, COUNTS_SCHEMA)
 

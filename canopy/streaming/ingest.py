@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from canopy.sources.tables import RAW_LINE_SCHEMA
 from canopy.streaming import upsert
-from canopy.workspace import job_dir
+from canopy.workspace import FILES_PER_TRIGGER, job_dir, stream_path
 
 
 def raw_line_stream(spark: SparkSession, folder: str, file_glob: str, source: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw line files matching ``file_glob`` in ``folder`` as a stream, tagged with ``source``."""
-    reader = spark.readStream.schema(RAW_LINE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder).withColumn("source", F.lit(source))
+    reader = spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(folder, file_glob)).withColumn("source", F.lit(source))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -103,7 +101,7 @@ def score_checked(model: PipelineModel, checked: DataFrame) -> DataFrame:
 
 def streaming_ingest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training lines ingested as a stream; the current training table."""
-    out = job_dir(spark, "streaming_ingest_training", tables_dir)
+    out = job_dir(spark, "streaming_ingest_training", tables_dir, follows_new_files=True)
     state = ingest_training_stream(
         spark, raw_line_stream(spark, tables_dir, "train_lines.parquet", "features"),
         raw_line_stream(spark, tables_dir, "label_lines.parquet", "labels"), out)
@@ -112,7 +110,7 @@ def streaming_ingest_training(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_ingest_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test lines ingested as a stream; the current test table."""
-    out = job_dir(spark, "streaming_ingest_test", tables_dir)
+    out = job_dir(spark, "streaming_ingest_test", tables_dir, follows_new_files=True)
     state = ingest_test_stream(spark, raw_line_stream(spark, tables_dir, "test_lines.parquet", "test"), out)
     return upsert.test_table(spark, state).select("batch", "line_no", "features")
 
@@ -123,7 +121,7 @@ def streaming_score_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     from canopy.plans.model_store import multiclass_on_observations
 
     model = multiclass_on_observations(spark, tables_dir)
-    out = job_dir(spark, "streaming_score_test", tables_dir)
+    out = job_dir(spark, "streaming_score_test", tables_dir, follows_new_files=True)
     ingest_test_stream(spark, raw_line_stream(spark, tables_dir, "test_lines.parquet", "test"), out, model)
     preds = upsert.read_state(spark, f"{out}/predictions", PREDICTION_STATE_SCHEMA)
     return preds.where(F.col("reason").isNull()).select("batch", "line_no", "received_at", "prediction")

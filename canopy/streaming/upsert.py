@@ -1,7 +1,7 @@
 """Batch-keyed upserts shared by streaming and incremental ingestion.
 
 Raw lines arrive in increments (stream micro-batches or scheduled loads).
-Each increment is first **landed** as-is under ``batch=/increment=/source=``
+Each increment is first **landed** as-is under ``part=/increment=/source=``
 folders, replacing only its own folders so that replaying an increment
 rewrites the same files.  Then only
 the batches the increment touched are **rebuilt** from every landed copy (the
@@ -18,18 +18,13 @@ one.  Readers select valid rows (the training or test table) or rejected rows
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.sources import raw_lines
-from canopy.workspace import exists, list_dirs
+from canopy.workspace import exists
 
 LANDING_SCHEMA = "source string, batch string, line_no bigint, text string, received_at timestamp"
-# Touched batch names are gathered on the driver (to read only their landing
-# folders) up to this many; larger increments use a semi-join instead.
-PRUNE_LIMIT = 10000
 
 TRAINING_STATE_SCHEMA = (
     "line_no bigint, has_f boolean, has_l boolean, f_reason string, l_reason string, "
@@ -38,13 +33,19 @@ TRAINING_STATE_SCHEMA = (
 TEST_STATE_SCHEMA = "line_no bigint, received_at timestamp, reason string, values array<double>, batch string"
 
 
+def _part() -> Column:
+    """The folder of a batch: its name after a letter, as an empty name can't be a folder's."""
+    return F.concat(F.lit("b"), F.col("batch"))
+
+
 def land(rows: DataFrame, landing_dir: str, increment: str) -> None:
     """Write one increment of raw lines (with a ``source`` column) under
-    ``batch=/increment=/source=`` folders.  Dynamic partition overwrite
+    ``part=/increment=/source=`` folders.  Dynamic partition overwrite
     replaces exactly this increment's folders, so a replay is idempotent."""
-    (rows.select("source", "batch", "line_no", "text", "received_at", F.lit(increment).alias("increment"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", "increment", "source").parquet(landing_dir))
+    (rows.select("source", "batch", "line_no", "text", "received_at", F.lit(increment).alias("increment"),
+                 _part().alias("part"))
+     .hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part", "increment", "source").parquet(landing_dir))
 
 
 def touched_batches(rows: DataFrame) -> DataFrame:
@@ -52,37 +53,13 @@ def touched_batches(rows: DataFrame) -> DataFrame:
     return rows.select("batch").distinct()
 
 
-# Characters Spark writes as %XX in partition folder names: control
-# characters 0x01-0x1F, the delete character and " # % ' * / : = ? \ { [ ] ^.
-_ESCAPED_IN_FOLDER_NAMES = {chr(c) for c in range(1, 32)} | set("\"#%'*/:=?\\\x7f{[]^")
-
-
-def partition_folder(column: str, value: str) -> str:
-    """The folder name Spark gives partition ``column`` = ``value``."""
-    return f"{column}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED_IN_FOLDER_NAMES else c for c in value)
-
-
 def read_landing(spark: SparkSession, landing_dir: str, touched: DataFrame) -> DataFrame:
     """Every landed line of the ``touched`` batches, all increments.
 
-    Batch folders sit at the top of the landing folder, so only the touched
-    batches' folders are read; their names are built from the batch names
-    (a listing of the landing root is only the fallback), so the work on the
-    driver grows with the touched batches, never with all landed files."""
-    schema = LANDING_SCHEMA + ", increment string"
-    names = [r["batch"] for r in touched.limit(PRUNE_LIMIT + 1).collect()]
-    if len(names) <= PRUNE_LIMIT:
-        paths = [f"{landing_dir}/{partition_folder('batch', b)}" for b in names]
-        found = [p for p in paths if exists(spark, p)]
-        if len(found) < len(paths):
-            folders = {unquote(d.split("=", 1)[1]): f"{landing_dir}/{d}"
-                       for d in list_dirs(spark, landing_dir) if d.startswith("batch=")}
-            found = [folders[b] for b in names if b in folders]
-        if not found:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", landing_dir).parquet(*found)
-    landed = spark.read.schema(schema).option("basePath", landing_dir).parquet(landing_dir)
-    return landed.join(touched, "batch", "left_semi")
+    The join's keys prune the batch folders that are read."""
+    schema = LANDING_SCHEMA + ", increment string, part string"
+    landed = spark.read.schema(schema).parquet(landing_dir)
+    return landed.join(touched.select(_part().alias("part")), "part", "left_semi").drop("part")
 
 
 def rebuild_training(landed: DataFrame) -> DataFrame:
@@ -100,13 +77,14 @@ def rebuild_test(landed: DataFrame) -> DataFrame:
 
 def replace_batches(rows: DataFrame, state_dir: str) -> None:
     """Replace the partitions of the batches present in ``rows``; others stay."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state_dir)
+    rows = rows.withColumn("part", _part()).hint("rebalance", "part")  # few files for each batch
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(state_dir)
 
 
 def read_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
     if not exists(spark, state_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(state_dir)
+    return spark.read.schema(f"{schema}, part string").parquet(state_dir).drop("part")
 
 
 def training_table(spark: SparkSession, state_dir: str) -> DataFrame:

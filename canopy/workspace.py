@@ -9,7 +9,6 @@ it is read from the running session and never invented here.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -26,18 +25,49 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+#: Tables whose files tell whether a job's input has changed.
+INPUT_TABLES = ["train_lines", "label_lines", "test_lines", "observations", "score_log", "experiments"]
+#: Files that a stream takes at a time.
+FILES_PER_TRIGGER = 1000
+
+
+def job_dir(spark: SparkSession, job: str, tables_dir: str, follows_new_files: bool = False) -> str:
     """A stable output folder for ``job`` run over the tables in ``tables_dir``.
 
-    The folder name carries a digest of the input path and the library
-    version, so rerunning a job on the same input finds its earlier, complete
-    outputs and skips them, while a different input or release never sees them.
+    The folder name carries a digest of the library version and of the input's
+    path, file names, sizes and modification times.  Rerunning a job on the same
+    input finds its earlier, complete outputs and skips them; a changed input or
+    another release never sees them.  A stream follows tables that grow by
+    new files, so with ``follows_new_files`` only tables that are a single file,
+    which can't grow other than by being replaced, count with their contents.
     """
     from canopy import __version__
 
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return f"{shared_root(spark)}/canopy-{__version__}/{job}/{base}-{tag}"
+    fs, root = _fs_path(spark, tables_dir)
+    seen = [fs.makeQualified(root).toString()]
+    for name in INPUT_TABLES:
+        path = _fs_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")[1]
+        if not fs.exists(path) or (follows_new_files and fs.getFileStatus(path).isDirectory()):
+            continue
+        files = fs.listFiles(path, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        seen += sorted(found)
+    tag = hashlib.sha1("\n".join(seen).encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/canopy-{__version__}/{job}/{root.getName() or 'tables'}-{tag}"
+
+
+def stream_path(folder: str, pattern: str) -> str:
+    """A path under which a stream finds the files of ``pattern``, or the part files if it names folders.
+
+    A stream takes a plain path for a folder, but looks up what a pattern matches;
+    so a plain name is turned into a pattern that matches only itself.
+    """
+    if not any(c in pattern for c in "*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    return f"{folder.rstrip('/')}/{pattern}"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -55,11 +85,3 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds an output whose write committed (``_SUCCESS``)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())

@@ -78,3 +78,11 @@ def test_label_reason(spark, text, reason, value):
     assert row[0] == reason
     if reason is None:
         assert row[1] == value
+
+
+def test_only_one_line_ending_is_removed(spark):
+    # made-up lines with unusual endings
+    line = ";".join(["1"] * 180)
+    df = spark.createDataFrame([(line + "\r", "2\r"), (line + "\r\r", "\r\r"), (line + "\u2028", "2\u2028")], "f string, l string")
+    got = [tuple(r) for r in df.select(feature_reason("f"), label_reason("l")).collect()]
+    assert got == [(None, None), ("not_number", "not_number"), ("not_number", "not_number")]

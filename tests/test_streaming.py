@@ -161,16 +161,34 @@ def test_landing_reads_only_touched_batches_and_replays_idempotently(spark, scra
     assert both.count() == 3
 
 
-def test_built_folder_names_match_the_written_ones(spark, scratch):
+def test_every_batch_name_survives_landing(spark, scratch):
     import datetime as _dt
 
-    from canopy.workspace import exists
-
     ts = _dt.datetime(2026, 5, 1, tzinfo=_dt.timezone.utc)
-    # Made-up batch names covering the characters Spark escapes in folder names.
-    names = ["plain-1", "a:b", "50%", "x=y", "q?", "sl/ash", "br[ack]ets", "hat^", "quote'\"", "tab\tx", "sp ace"]
+    # Made-up batch names: an empty one, and characters that folder names can't hold.
+    names = ["", "plain-1", "a:b", "50%", "x=y", "q?", "sl/ash", "br[ack]ets", "hat^", "quote'\"", "tab\tx", "sp ace"]
     rows = spark.createDataFrame([("features", n, 1, "1", ts) for n in names],
                                  "source string, batch string, line_no bigint, text string, received_at timestamp")
     upsert.land(rows, scratch + "/landing", "1")
-    for n in names:
-        assert exists(spark, f"{scratch}/landing/{upsert.partition_folder('batch', n)}"), n
+    got = upsert.read_landing(spark, scratch + "/landing", upsert.touched_batches(rows))
+    assert sorted(r.batch for r in got.collect()) == sorted(names)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    for name in ("test_lines", "score_log"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job, keys in ((ingest.streaming_ingest_test, ["batch", "line_no"]),
+                      (confusion.streaming_confusion_counts, ["model_version", "label", "prediction", "n"])):
+        folder, single = (sorted(map(tuple, job(spark, d).select(*keys).collect())) for d in (scratch, sf0001))
+        assert folder and folder == single
+
+
+def test_outputs_follow_a_table_that_changes_in_place(spark, sf0001, scratch):
+    from canopy.plans.ingestion import ingest_test_set
+
+    lines = spark.read.parquet(f"{sf0001}/test_lines.parquet").persist()
+    lines.where("line_no <= 1").write.parquet(f"{scratch}/test_lines.parquet")
+    before = ingest_test_set(spark, scratch).count()
+    lines.where("line_no > 1").write.mode("append").parquet(f"{scratch}/test_lines.parquet")
+    assert ingest_test_set(spark, scratch).count() == ingest_test_set(spark, sf0001).count() > before
