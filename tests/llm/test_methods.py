@@ -101,10 +101,10 @@ def test_unusual_documents_are_rejected_and_others_kept(spark):
 
 def test_personal_data_places(spark):
     # made-up addresses, numbers and credentials
-    text = "é a.b@c.de_x 1.2.3.4 999.1.1.1 4111 1111 1111 1111 +1 (414) 555-7134 password=3d4bc476f7469ffa8a"
+    text = "é a.b@c.de_x 1.2.3.4 999.1.1.1 or 4111 1111 1111 1111 +1 (414) 555-7134 password=3d4bc476f7469ffa8a"
     docs = spark.createDataFrame([(k, text) for k in range(5)] + [(5, None)], "doc_id long, text string")
     masked = [r["text"] for r in personal_data.mask_personal_data(docs).collect()]
-    assert masked[0] == "é [email]_x [ip] 999.1.1.1 [card] [phone] password=[secret]" and masked[5] is None
+    assert masked[0] == "é [email]_x [ip] 999.1.1.1 or [card] [phone] password=[secret]" and masked[5] is None
 
 
 def test_toxicity_on_texts_not_learnt_from():

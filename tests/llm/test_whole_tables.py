@@ -40,14 +40,14 @@ def _write(spark, folder: str, rows: bool) -> str:
     documents = [(k, t, None if k % 3 else "en", None if k % 2 else "web", 1, "x", 2.0) for k, t in enumerate(texts)]
     # columns that are named like those the operators add
     schema = "doc_id long, text string, lang string, source string, length int, component string, score double"
-    spark.createDataFrame(documents, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(documents, schema).coalesce(1).write.parquet(f"{folder}/documents.parquet")
     pages = [(k, None if k % 2 else f"http://example.com/{k} ü", t) for k, t in enumerate(texts)]
-    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
-    spark.createDataFrame([(1, None), (2, "word7 word8")] if rows else [], "item_id long, text string").write.parquet(
+    spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1).write.parquet(f"{folder}/pages.parquet")
+    spark.createDataFrame([(1, None), (2, "word7 word8")] if rows else [], "item_id long, text string").coalesce(1).write.parquet(
         f"{folder}/benchmark.parquet"
     )
     labels = [(3, 1, 0), (4, None, None), (5, 0, 1)] if rows else []
-    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
     return folder
 
 
