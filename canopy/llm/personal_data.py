@@ -66,11 +66,12 @@ def _found(text: Column, kind: str) -> Column:
         span = F.struct(
             start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["gap"], F.lit(24)).alias("before")
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        holds = part["value"].isNotNull() & _checked(kind, part["value"])  # only these lengthen the array
+        spans = F.when(holds, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast(_SPANS)
     spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    spans = F.filter(spans, lambda s: s["value"].isNotNull() & _checked(kind, s["value"]))
     return F.when(text.rlike(HINTS[kind]), spans).otherwise(none)
 
 
