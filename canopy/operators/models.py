@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.sql import DataFrame
 
 from canopy.functions.labels import binarize_label
@@ -78,9 +78,8 @@ class FittedFeatures:
     """Projected training vectors shared by several tree fits.
 
     PCA's passes read the columnar input directly (only the feature columns
-    are scanned); the narrower projections that every tree reads several
-    times are persisted, spilling to disk when memory is short, until
-    :meth:`release`."""
+    are scanned); the widest projection, of which every tree reads a slice, is
+    persisted, spilling to disk when memory is short, until :meth:`release`."""
 
     def __init__(self, train: DataFrame, feature_cols: Sequence[str], widths: Sequence[int],
                  keep: Sequence[str] = ("label",), basis: PcaBasis | None = None):
@@ -88,14 +87,18 @@ class FittedFeatures:
         vectors = self.assembler.transform(train).select(*keep, "features")
         self.basis = basis if basis is not None else fit_pca(vectors.select("features"), max(widths))
         self.pca_stages = self.basis.stages(widths)
-        projected = PipelineModel(self.pca_stages).transform(vectors)
-        self.projected = projected.select(*keep, *[f"pca{k}" for k in widths]).persist(StorageLevel.MEMORY_AND_DISK)
+        widest = f"pca{max(widths)}"
+        projected = PipelineModel(self.basis.stages([max(widths)])).transform(vectors)
+        self.cached = projected.select(*keep, widest).persist(StorageLevel.MEMORY_AND_DISK)
         # Fill the cache once, before concurrent fits could each compute the
         # same partitions on different executors.
-        self.rows = self.projected.count()
+        self.rows = self.cached.count()
+        narrower = [VectorSlicer(inputCol=widest, outputCol=f"pca{k}", indices=list(range(k)))
+                    for k in widths if k < max(widths)]
+        self.projected = PipelineModel(narrower).transform(self.cached)
 
     def release(self) -> None:
-        self.projected.unpersist()
+        self.cached.unpersist()
 
 
 def fit_multiclass(train: DataFrame, feature_cols: Sequence[str], pca_k: int = 79,

@@ -16,9 +16,10 @@ and scores can be written back in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from canopy.sources.csv_files import infer_width, positional_join, read_numbered_csv
+from canopy.sources.csv_files import csv_to_parquet, infer_width, positional_join, read_numbered_csv
 from canopy.sources.writers import labeled_csv_sink, write_once
 from canopy.workspace import is_complete
 
@@ -38,3 +39,17 @@ def ingest_numeric_files(spark: SparkSession, labels_path: str, features_path: s
     write_once(spark, paths["train"], lambda: positional_join(spark, labels_path, features_path, width))
     write_once(spark, paths["test"], lambda: read_numbered_csv(spark, test_path, width=width))
     return paths
+
+
+def convert_numeric_files(spark: SparkSession, labeled_path: str, unlabeled_path: str, out_dir: str,
+                          features: int) -> DataFrame:
+    """Store labeled and unlabeled lines of ``features`` numbers as the Parquet tables ``train/`` and ``test/``.
+
+    Earlier tables are replaced.  Returns the stored rows as source (``train`` or
+    ``test``), label (null for ``test``) and features."""
+    csv_to_parquet(spark, labeled_path, f"{out_dir}/train", labeled=True, overwrite=True, width=features + 1)
+    csv_to_parquet(spark, unlabeled_path, f"{out_dir}/test", overwrite=True, width=features)
+    values = F.array(*[F.col(f"c{i}") for i in range(features)]).alias("features")
+    train, test = (spark.read.parquet(f"{out_dir}/{name}") for name in ("train", "test"))
+    return train.select(F.lit("train").alias("source"), "label", values).unionByName(
+        test.select(F.lit("test").alias("source"), F.lit(None).cast("double").alias("label"), values))

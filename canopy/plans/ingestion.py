@@ -163,18 +163,16 @@ def resent_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     ).where(F.col("copies") >= 2)
-    # Per line: in how many copies it appears and how many distinct texts it has.
-    # A (batch, line_no) group holds at most one row per copy, so it stays small.
-    per_line = lines.join(copies.select("batch"), "batch", "left_semi").groupBy("batch", "line_no").agg(
-        F.size(F.collect_set("received_at")).alias("present"),
-        F.size(F.collect_set("text")).alias("texts"),
-    )
-    changed = per_line.join(copies.select("batch", "copies"), "batch").groupBy("batch").agg(
-        F.count_if((F.col("texts") > 1) | (F.col("present") < F.col("copies"))).alias("changed_lines")
-    )
-    return copies.join(changed, "batch").select(
-        "batch", "copies", "first_received", "last_received", F.col("changed_lines").cast("long")
-    )
+    # Per line: in how many copies it appears and whether its text differs between them.
+    # Texts are compared by their hashes, so none is shuffled.
+    hashed = lines.select("batch", "line_no", "received_at", F.xxhash64("text").alias("hash"))
+    per_line = hashed.groupBy("batch", "line_no").agg(
+        F.size(F.collect_set("received_at")).alias("present"), (F.min("hash") != F.max("hash")).alias("differs"))
+    # A few counts per batch are left to join.
+    counted = per_line.groupBy("batch", "present", "differs").agg(F.count(F.lit(1)).alias("n"))
+    changed = F.col("differs") | (F.col("present") < F.col("copies"))
+    return copies.join(counted, "batch").groupBy(*copies.columns).agg(
+        F.sum(F.when(changed, F.col("n")).otherwise(0)).alias("changed_lines"))
 
 
 def line_width_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,13 +187,12 @@ def line_width_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nonfinite_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NaN, +Infinity and -Infinity values per feature position in the latest training and test files."""
     def special(lines: DataFrame, source: str) -> DataFrame:
-        latest = raw_lines.latest_copies(lines)
-        body = strip_trailing_empty(strip_cr("text"))
-        # Only lines naming a non-finite value are exploded into fields.
-        rows = latest.select(body.alias("body")).where(
+        # Only the few lines naming a non-finite value are shuffled and exploded into fields.
+        named = lines.withColumn("body", strip_trailing_empty(strip_cr("text"))).where(
             (field_count(F.col("body")) == len(FEATURES))
             & F.lower("body").rlike(r"(^|;) *[+-]?(nan|infinity) *(;|$)")
         )
+        rows = raw_lines.of_latest_copies(named, lines).dropDuplicates(["batch", "line_no"])
         fields = rows.select(F.posexplode(F.split("body", ";", -1)).alias("position", "field"))
         v = F.lower(F.trim("field"))
         return fields.select(

@@ -4,10 +4,10 @@
   doubles ``c0, c1, ...`` (or ``label, c0, ...``), with the width taken from the
   first line.  Blank lines are skipped; any other line that is not exactly
   ``width`` numbers fails the job, naming the line's content.
-* :func:`number_lines` gives every line its 1-based position in its file
-  without a single-task global sort: each file split counts its lines, the
-  per-split counts are prefix-summed in offset order (one row per split), and
-  each line adds its offset within the split.
+* :func:`number_lines` gives every line its 1-based position in a file or
+  folder without a single-task global sort: each file split counts its lines,
+  the per-split counts are prefix-summed in file and offset order (one row per
+  split), and each line adds its offset within the split.
 * :func:`positional_join` pairs line i of a label file with line i of a
   feature file and fails naming the first unmatched line.
 * :func:`csv_to_parquet` converts a numeric file to Parquet.
@@ -50,26 +50,29 @@ def read_numeric_csv(spark: SparkSession, path: str, labeled: bool = False, widt
 
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text file(s) at ``path`` with its 1-based ``line_no`` in
-    its ``file``; blank lines keep their place.
+    """Every line of the text file at ``path`` with its 1-based ``line_no``; blank
+    lines keep their place.  The files of a folder count as one, in name order.
 
-    The per-row ids depend only on how files are cut into splits, which is
-    fixed for a given listing and split size, so a retried task or a second
-    read of the same files reproduces them exactly."""
+    Lines are counted in one read and numbered in another.  If the files are cut
+    into other splits by then, which can happen when the cluster changes size,
+    the job fails rather than number lines wrongly."""
+    split = ["file", "start", "length", "task"]
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("text"),
     )
     # Ids grow by one along the lines of one split, so per split only the
     # count and the smallest id are needed: one row per split.
-    splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return raw.join(offsets, ["file", "block"]).select(
-        "file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "text"
-    )
+    splits = raw.groupBy(*split).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(*split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    moved = F.raise_error(F.concat(F.lit("cut into other splits while its lines were numbered: "), F.col("file")))
+    line_no = F.when(F.col("_before").isNull(), moved).otherwise(F.col("_before") + F.col("_id") - F.col("_first") + 1)
+    return raw.join(offsets, split, "left").select("file", line_no.alias("line_no"), "text")
 
 
 def read_numbered_csv(spark: SparkSession, path: str, labeled: bool = False, width: int | None = None) -> DataFrame:
@@ -103,7 +106,7 @@ def positional_join(spark: SparkSession, labels_path: str, features_path: str,
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, labeled: bool = False,
-                   overwrite: bool = False) -> None:
+                   overwrite: bool = False, width: int | None = None) -> None:
     """Convert a numeric file to Parquet (replacing ``parquet_path`` only with ``overwrite``)."""
-    read_numeric_csv(spark, csv_path, labeled).write.mode("overwrite" if overwrite else "errorifexists").parquet(
-        parquet_path)
+    rows = read_numeric_csv(spark, csv_path, labeled, width)
+    rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(parquet_path)

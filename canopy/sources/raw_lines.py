@@ -6,11 +6,9 @@ file).  A batch may be delivered more than once; only the copy with the
 greatest ``received_at`` counts.  Rows equal in (batch, line_no, received_at)
 are stored copies of one line.
 
-Selecting the latest copy aggregates ``max(received_at)`` per batch (one row
-per batch after map-side partial aggregation) and semi-joins it back, so a
-huge batch is never gathered into one task; adaptive execution broadcasts the
-small per-batch side when its measured size allows and splits skewed
-partitions otherwise.
+Which lines the latest copy has is found from the narrow key columns alone.
+Texts are shuffled once, by batch and line number, so a huge batch is never
+gathered into one task.
 """
 
 from __future__ import annotations
@@ -21,10 +19,19 @@ from pyspark.sql import functions as F
 from canopy.functions.lines import check_feature_text, label_reason, label_value
 
 
-def latest_copies(lines: DataFrame) -> DataFrame:
-    """Rows of each batch's latest copy, one per (batch, line_no)."""
+def of_latest_copies(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of ``rows`` that belong to the latest copy of their batch in ``lines``."""
     latest = lines.groupBy("batch").agg(F.max("received_at").alias("received_at"))
-    return lines.join(latest, ["batch", "received_at"], "left_semi").dropDuplicates(["batch", "line_no"])
+    return rows.join(latest, ["batch", "received_at"], "left_semi")
+
+
+def latest_copies(lines: DataFrame) -> DataFrame:
+    """batch, line_no, received_at and text of each batch's latest copy, one row per (batch, line_no)."""
+    newest = lines.groupBy("batch", "line_no").agg(
+        F.max("received_at").alias("received_at"), F.max_by("text", "received_at").alias("text"))
+    # A line's newest text counts only if the latest copy still has that line.
+    present = of_latest_copies(lines.select("batch", "line_no", "received_at"), lines).select("batch", "line_no")
+    return newest.join(present, ["batch", "line_no"], "left_semi")
 
 
 def check_feature_lines(lines: DataFrame) -> DataFrame:

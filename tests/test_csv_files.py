@@ -61,6 +61,30 @@ def test_positional_join_pairs_by_line(spark, scratch):
     assert [tuple(r) for r in rows] == [(1, 2.0, 1.0, 2.0), (2, 0.0, 3.0, 4.0), (3, 4.0, 5.0, 6.0)]
 
 
+def test_positional_join_takes_the_files_of_a_folder_as_one(spark, scratch):
+    for name in ("y", "x"):
+        os.mkdir(f"{scratch}/{name}")
+    _write(f"{scratch}/y", "part-0", "1\n")
+    _write(f"{scratch}/y", "part-1", "2\n3\n4\n")
+    _write(f"{scratch}/x", "part-0", "1;1\n2;2\n")
+    _write(f"{scratch}/x", "part-1", "3;3\n4;4\n")
+    rows = positional_join(spark, f"{scratch}/y", f"{scratch}/x").orderBy("row_id").collect()
+    assert [tuple(r) for r in rows] == [(i, float(i), float(i), float(i)) for i in range(1, 5)]
+
+
+def test_conversion_replaces_earlier_tables_and_keeps_repeated_lines(spark, scratch):
+    from canopy.plans.file_ingestion import convert_numeric_files
+
+    train = _write(scratch, "train.csv", "2.0;0.1;1.0E-7\n2.0;0.1;1.0E-7\n")
+    test = _write(scratch, "test.csv", "3.0;4.0\n")
+    for _ in range(2):
+        rows = convert_numeric_files(spark, train, test, f"{scratch}/tables", 2)
+    assert sorted(map(tuple, rows.collect())) == [
+        ("test", None, [3.0, 4.0]), ("train", 2.0, [0.1, 1e-7]), ("train", 2.0, [0.1, 1e-7])]
+    with pytest.raises(ERRORS):
+        convert_numeric_files(spark, train, _write(scratch, "bad.csv", "3.0;x\n"), f"{scratch}/tables", 2)
+
+
 @pytest.mark.parametrize("labels,feats", [("1\n2\n3\n", "1;2\n3;4\n"), ("1\n2\n", "1;2\n3;4\n5;6\n"),
                                           ("1\n\n2\n", "1;2\n3;4\n5;6\n")])
 def test_positional_join_fails_on_unmatched_or_blank(spark, scratch, labels, feats):

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from canopy.plans import monitoring
+from canopy.plans import ingestion, monitoring
 from canopy.sources import raw_lines
 from canopy.sources.tables import label_lines, train_lines
 
@@ -41,12 +41,35 @@ def test_latest_copy_avoids_a_window_over_batches(spark, sf001):
     assert "LeftSemi" in plan
 
 
-def test_pairing_reuses_the_dedup_partitioning(spark, sf001):
-    plan = plan_of(raw_lines.pair_training_lines(train_lines(spark, sf001), label_lines(spark, sf001)))
-    # Two de-duplications partition by (batch, line_no); the join adds no exchange of its own.
-    assert len(re.findall(r"hashpartitioning\(batch#\d+, line_no#\d+L", plan)) == 2
-    # The only other exchanges are the per-batch latest-arrival aggregates.
-    assert len(re.findall(r"hashpartitioning\(batch#\d+, \d+\)", plan)) == 2
+def shuffled_texts(spark, df) -> list[str]:
+    """The keys of each exchange that carries raw text, when nothing is broadcast."""
+    out = io.StringIO()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(out):
+            df.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", out.getvalue())
+    assert found
+    # Half-made aggregates carry the text as the value that goes with the latest arrival.
+    return [re.sub(r"#\d+L?", "", keys) for columns, keys in found if re.search("text|body|valueWith", columns)]
+
+
+def test_pairing_shuffles_each_text_once_by_line(spark, sf001):
+    pairs = raw_lines.pair_training_lines(train_lines(spark, sf001), label_lines(spark, sf001))
+    assert shuffled_texts(spark, pairs) == ["batch, line_no"] * 2
+
+
+def test_resent_batches_shuffle_no_text(spark, sf001):
+    assert shuffled_texts(spark, ingestion.resent_batches(spark, sf001)) == []
+
+
+def test_nonfinite_lines_are_filtered_before_any_shuffle(spark, sf001):
+    plan = plan_of(ingestion.nonfinite_values(spark, sf001))
+    # Children print below their parents: the search for names stands right over the scan.
+    assert all("Exchange" not in part.split("FileScan")[0] for part in plan.split("RLIKE")[1:])
 
 
 def test_scoring_applies_models_before_the_sort_shuffle(spark, sf001):
