@@ -30,18 +30,56 @@ HASHES = 64
 #: Items searched for at a time; larger sets take one pass over the documents for each so many.
 ITEMS_AT_A_TIME = 20_000
 #: Shingles hashed at a time, which bounds the memory that a long document takes.
-_PART = 1 << 14
-
-
-def _multipliers() -> np.ndarray:
-    return np.random.default_rng(7).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PART = 1 << 11
+_MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 62, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _halved(minima: np.ndarray) -> np.ndarray:
+    """Minima of blocks of twice the size."""
+    if minima.shape[1] % 2:
+        minima = np.concatenate([minima, minima[:, -1:]], axis=1)
+    return np.minimum(minima[:, ::2], minima[:, 1::2])
+
+
+def _block_minima(text: np.ndarray, size: int) -> np.ndarray:
+    """The minimum under each hash function of every block of ``size`` (a power of two) shingles."""
+    found, step = [], max(size, _PART)
+    for k in range(0, len(text), step):
+        part = text[k : k + step]
+        minima = np.concatenate([part, np.repeat(part[-1:], -len(part) % size)]) * _MULTIPLIERS
+        for _ in range(size.bit_length() - 1):
+            minima = _halved(minima)
+        found.append(minima)
+    return np.concatenate(found, axis=1)
+
+
+class _Signatures:
+    """The minimum hashes of a partition's items, and which item each belongs to."""
+
+    def __init__(self, minima: np.ndarray, members: np.ndarray):
+        order = np.argsort(minima, axis=None)
+        self.values, self.members = minima.ravel()[order], np.repeat(members, HASHES)[order]
+        # Leading bits that some value has; most hashes of a text are ruled out by them.
+        bits = int(16 * len(order)).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.taken = np.zeros(1 << bits, np.bool_)
+        self.taken[self.values >> self.shift] = True
+
+    def sharing(self, minima: np.ndarray) -> set[int]:
+        """Items with one of these minimum hashes."""
+        minima = minima.ravel()
+        likely = np.unique(minima[self.taken[minima >> self.shift]])
+        first = np.searchsorted(self.values, likely)
+        shared = self.values[np.minimum(first, len(self.values) - 1)] == likely
+        last = np.searchsorted(self.values, likely[shared], "right")
+        return {m for a, b in zip(first[shared], last) for m in self.members[a:b].tolist()}
 
 
 class Items:
     """Signatures of benchmark items, by shingle length and size."""
 
     def __init__(self, rows: list[tuple[object, bytes | None]]):
-        hashes, multipliers = common.word_hashes(), _multipliers()
+        hashes = common.word_hashes()
         self.ids, self.sets = [], []
         partitions = defaultdict(list)
         for item_id, text in rows:
@@ -52,37 +90,25 @@ class Items:
                 partitions[min(len(words), SHINGLE_WORDS), size].append(len(self.ids))
                 self.ids.append(item_id)
                 self.sets.append(found)
-        self.partitions = {}
-        for key, members in partitions.items():
-            signatures = np.array([(self.sets[m] * multipliers[:, None]).min(axis=1) for m in members])
-            order = np.argsort(signatures, axis=0)
-            self.partitions[key] = (np.take_along_axis(signatures, order, 0).T.copy(), np.array(members)[order].T.copy())
+        self.partitions = defaultdict(dict)
+        for (length, size), members in sorted(partitions.items()):
+            minima = np.array([(self.sets[m] * _MULTIPLIERS).min(axis=1) for m in members])
+            self.partitions[length][size] = _Signatures(minima, np.array(members))
 
     def within(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """Items contained in a text of hashed ``words``, with the number of shared shingles."""
-        multipliers = _multipliers()[:, None]
-        for length in {length for length, _ in self.partitions if length <= len(words)}:
+        for length, by_size in self.partitions.items():
+            if length > len(words):
+                continue
             text = common.shingles(words, length)
             candidates: set[int] = set()
-            for (of_length, size), (values, members) in self.partitions.items():
-                if of_length != length:
-                    continue
-                step = size * -(-_PART // size)
-                minima = np.concatenate(
-                    [
-                        np.minimum.reduceat(part * multipliers, np.arange(0, len(part), size), axis=1)
-                        for part in (text[k : k + step] for k in range(0, len(text), step))
-                    ],
-                    axis=1,
-                )
-                if minima.shape[1] > 1:
-                    minima = np.minimum(minima[:, 1:], minima[:, :-1])  # windows of two blocks
-                for of_items, item, of_text in zip(values, members, minima):
-                    at = np.searchsorted(of_items, of_text)
-                    hit = np.flatnonzero(of_items[np.minimum(at, len(of_items) - 1)] == of_text)
-                    for value in np.unique(of_text[hit]):
-                        first, last = np.searchsorted(of_items, value), np.searchsorted(of_items, value, side="right")
-                        candidates.update(item[first:last].tolist())
+            block = min(by_size)
+            minima = _block_minima(text, block)
+            for size, signatures in by_size.items():  # in ascending order
+                while block < size:
+                    minima, block = _halved(minima), 2 * block
+                windows = np.minimum(minima[:, 1:], minima[:, :-1]) if minima.shape[1] > 1 else minima
+                candidates |= signatures.sharing(windows)
             if candidates:
                 whole = np.unique(text)
                 for k in sorted(candidates):
