@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from canopy.llm import common
 
 #: Measures with the least spread that a group is taken to have: groups in which a
-#: measure hardly varies don't reject small departures from it.
+#: measure hardly varies don't reject small departures from it.  Most texts repeat
+#: nothing, so the spread of repetition is often zero, while sound texts with a
+#: refrain or a repeated heading are common.
 MEASURES = {
     "word_length": 1.0,  # code points per word
     "symbols": 0.04,  # symbols per word
-    "capitals": 0.04,  # share of capitals A-Z among letters A-Z
-    "repeated_lines": 0.05,  # share of lines that repeat an earlier one
-    "repeated_words": 0.03,  # share of words inside repeated five-word windows
+    "capitals": 0.08,  # share of capitals A-Z among letters A-Z
+    "repeated_lines": 0.15,  # share of lines that repeat an earlier one
+    "repeated_words": 0.05,  # share of words inside repeated five-word windows
 }
 #: How many times the middle half's spread a measure may lie outside it.
 REACH = 4.0
