@@ -157,15 +157,19 @@ def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = FittedFeatures(obs.withColumns(binary), FEATURES, widths, keep=["label", *binary],
                            basis=_basis(spark, tables_dir))
 
-    def fit(e):
-        k, depth, eid = int(e["pca_k"]), int(e["max_depth"]), int(e["experiment_id"])
-        if e["kind"] in ("one_vs_rest", "specialist"):
-            return fit_tree(feats.projected, f"label{int(e['target_class'])}", f"pca{k}", 2, depth,
-                            prefix=f"_e{eid}")
-        return fit_tree(feats.projected, "label", f"pca{k}", NUM_CLASSES, depth, prefix=f"_e{eid}")
+    def tree_of(e) -> tuple[str, int, int]:
+        binary_kind = e["kind"] in ("one_vs_rest", "specialist")
+        return f"label{int(e['target_class'])}" if binary_kind else "label", int(e["pca_k"]), int(e["max_depth"])
 
-    try:
-        trees = run_concurrently([lambda e=e: fit(e) for e in exps])
+    def fit(label: str, k: int, depth: int):
+        classes = NUM_CLASSES if label == "label" else 2
+        return fit_tree(feats.projected, label, f"pca{k}", classes, depth, prefix=f"_{label}_{k}_{depth}")
+
+    def prediction(e) -> F.Column:
+        return F.col("prediction_{}_{}_{}".format(*tree_of(e)))
+
+    try:  # experiments that ask for the same tree share it
+        trees = run_concurrently([lambda t=t: fit(*t) for t in sorted({tree_of(e) for e in exps})])
     finally:
         feats.release()
     by_id = {int(e["experiment_id"]): e for e in exps}
@@ -173,7 +177,7 @@ def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     specialists = sorted((e for e in exps if e["kind"] == "specialist"), key=lambda e: e["priority"])
     stats = []
     for eid, e in by_id.items():
-        pred = F.col(f"prediction_e{eid}")
+        pred = prediction(e)
         if e["kind"] in ("one_vs_rest", "specialist"):
             truth = F.col(f"label{int(e['target_class'])}")
             stats += [F.count_if((truth == 0) & (pred == 0)).alias(f"tp_{eid}"),
@@ -181,10 +185,9 @@ def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.count_if((truth == 1) & (pred == 0)).alias(f"fp_{eid}"),
                       F.count_if((truth == 1) & (pred == 1)).alias(f"tn_{eid}")]
         elif e["kind"] == "ensemble":
-            result = F.col(f"prediction_e{eid}")
+            result = pred
             for s in reversed(specialists):
-                result = F.when(F.col(f"prediction_e{int(s['experiment_id'])}") == 0.0,
-                                F.lit(float(s["target_class"]))).otherwise(result)
+                result = F.when(prediction(s) == 0.0, F.lit(float(s["target_class"]))).otherwise(result)
             stats.append(F.avg((result == F.col("label")).cast("double")).alias(f"acc_{eid}"))
         else:
             stats.append(F.avg((pred == F.col("label")).cast("double")).alias(f"acc_{eid}"))
