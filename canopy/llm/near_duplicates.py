@@ -7,8 +7,11 @@ sets.
 
 In a group of many similar documents not every pair is compared.  Each document is
 first compared with the most similar of a few documents per band.  That joins
-most groups, and then only candidates that are still apart are compared, all of
-them.  Equal sets are taken as one document throughout.
+most groups, and then only candidates that are still apart are compared.  In large
+bands even those are too many, so there documents are described by how they differ from
+one of them, the base: as they must differ little from each other to be linked, they
+must share some of these differences, and only those that do are compared.  No link is
+lost by this.  Equal sets are taken as one document throughout.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ BAND = 6
 #: documents that are still apart are compared.
 FIRST = 2
 TURNS = 2
+#: Bands with more documents are searched by differences from a base.
+LARGE = 64
 #: Pairs whose signatures suggest less than this similarity aren't compared.  It is
 #: five standard deviations below 0.8.  In small sets the lowest and highest hash depend
 #: on each other, so their signatures say less.
@@ -142,13 +147,85 @@ def _offered(members: DataFrame, turn: int) -> DataFrame:
 
 def _split(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members of bands that hold several components, with their component and the band's largest."""
-    named = members.drop("component", "largest").join(found, F.col("doc_id") == F.col("node"), "left").drop("node")
+    named = members.drop("component", "largest", "held").join(found, F.col("doc_id") == F.col("node"), "left").drop("node")
     named = named.withColumn("component", F.coalesce("component", "doc_id"))
     sizes = named.groupBy("band", "component").count().groupBy("band")
-    largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("held"),
+        F.count(F.lit(1)).alias("n"),
+    )
     return common.written(named.join(largest.where("n > 1").drop("n"), "band"), "split-bands")
 
 
+def _differences(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """How the documents of each band differ from the band's base.
+
+    The base is the document with the most company in all its bands, so that bands of
+    similar documents mostly have the same one.  ``differences`` lists the shingles
+    that only one of the two holds, those of the document first.  ``excess`` is nine
+    times their number less the size of the document's set: two documents are linked
+    if 18 times the number of differences that they share is at least the sum of theirs.
+    """
+    company = members.groupBy("doc_id").agg(F.sum("held").alias("company"))
+    bases = members.join(company, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("base"))
+    around = members.join(bases, "band").select("doc_id", "component", "base").distinct()
+    rows = around.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("base", "base_text"), "base")
+
+    def run(batches):
+        hashes, of_base = common.word_hashes(), (None, None)
+        for batch in batches:
+            excess, differences = [], []
+            bases, texts, base_texts = (batch.column(k).cast(t).to_pylist() for k, t in ((2, pa.int64()), (3, pa.binary()), (4, pa.binary())))
+            for base, text, base_text in zip(bases, texts, base_texts):
+                if of_base[0] != base:
+                    of_base = base, np.unique(common.shingles(hashes(common.lower_words(base_text)), shingle_words))
+                own = np.unique(common.shingles(hashes(common.lower_words(text)), shingle_words))
+                added, missing = (np.setdiff1d(*sets, assume_unique=True) for sets in ((own, of_base[1]), (of_base[1], own)))
+                differences.append(np.concatenate([added, missing]).view(np.int64))
+                excess.append(9 * len(differences[-1]) - len(own))
+            columns = [*batch.columns[:3], pa.array(excess, pa.int64()), pa.array(differences, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "component", "base", "excess", "differences"])
+
+    found = rows.select("doc_id", "component", "base", "text", "base_text").mapInArrow(
+        run, "doc_id long, component long, base long, excess long, differences array<long>"
+    )
+    return common.written(found, "differences")
+
+
+def _sharing(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Pairs (a, b) that join all documents of large bands which can be linked.
+
+    The document with the least excess, the centre, is linked with every document that
+    is linked with any without shared differences.  Others must share some with their
+    partner, one of them among the first of both.
+    """
+    described = _differences(members, texts, shingle_words)
+    centres = described.groupBy("base").agg(F.min(F.struct("excess", "doc_id", "component")).alias("centre"))
+    described = described.join(centres, "base")
+    near = F.col("excess") + F.col("centre.excess") <= 0
+    sure = described.where(near & (F.col("doc_id") != F.col("centre.doc_id"))).select("doc_id", "centre.doc_id")
+    outside = described.where(~near & (F.col("component") != F.col("centre.component")))
+
+    def first(rows: DataFrame, least: Column) -> DataFrame:
+        """The differences among which one must be shared with a partner of at least this excess."""
+        size = F.size("differences")
+        shared = F.greatest(F.ceil((F.col("excess") + least) / 18), F.lit(1))
+        length = F.greatest(size - shared + 1, F.lit(0)).cast("int")
+        columns = [F.col(c) for c in ("base", "doc_id", "component", "excess")]
+        rows = rows.select(*columns, size.alias("size"), F.posexplode(F.slice("differences", F.lit(1), length)).alias("at", "difference"))
+        return rows.withColumn("left", F.col("size") - F.col("at")).drop("size", "at")
+
+    least = outside.groupBy("base").agg(F.min("excess").alias("least"))
+    x = first(outside, F.col("centre.excess")).alias("x")
+    y = first(described.join(least, "base"), F.col("least")).alias("y")
+    enough = 18 * F.least("x.left", "y.left") >= F.col("x.excess") + F.col("y.excess")
+    same = (F.col("x.base") == F.col("y.base")) & (F.col("x.difference") == F.col("y.difference"))
+    shared = x.join(y, same & (F.col("x.component") != F.col("y.component")) & enough).select("x.doc_id", "y.doc_id")
+    pairs = sure.toDF("a", "b").union(shared.toDF("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _link(signed: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
     """node and component of every linked document, for documents with different sets."""
     bands = signed.select("doc_id", "n_shingles", "bits", F.explode("bands").alias("band"))
@@ -162,13 +239,14 @@ def _link(signed: DataFrame, documents: DataFrame, shingle_words: int) -> DataFr
         found = components(found.union(_confirmed(_offered(members, turn), texts, shingle_words, 80)))
         members = _split(members, found)
     # all that are still apart: those outside their band's largest component against the whole band
+    small = members.where(F.col("held") <= LARGE)
     _, worth = _alike("x", "y")
     apart = (
-        members.where("component != largest").alias("x")
-        .join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & worth)
+        small.where("component != largest").alias("x")
+        .join(small.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & worth)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
     )
+    apart = apart.union(_sharing(members.where(F.col("held") > LARGE), texts, shingle_words)).distinct()
     return components(found.union(_confirmed(apart, texts, shingle_words, 80)))
 
 
