@@ -65,12 +65,15 @@ def test_archives_hold_equal_payloads_once(spark, scratch):
     assert found[3][0] == found[4][0] == "response" and found[5][2:] == (0, b"")
 
 
-def test_groups_match_brute_force_in_a_chain_of_copies(spark):
-    rng, texts = random.Random(2), _texts(60)
-    for _ in range(150):  # each copy changes the one before a little
-        words = texts[-1].split()
+def _changed(text: str, rng: random.Random, times: int) -> str:
+    words = text.split()
+    for _ in range(times):
         words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
-        texts.append(" ".join(words))
+    return " ".join(words)
+
+
+def _groups(texts: list[str]) -> dict[int, int]:
+    """The smallest text reachable from each over links, from all pairs."""
     hashes = common.word_hashes()
     sets = [set(common.shingles(hashes(t.encode().split()), 2).tolist()) for t in texts]
     group = list(range(len(texts)))
@@ -79,9 +82,31 @@ def test_groups_match_brute_force_in_a_chain_of_copies(spark):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+def test_groups_match_brute_force_in_a_chain_of_copies(spark):
+    rng, texts = random.Random(2), _texts(60)
+    for _ in range(150):  # each copy changes the one before a little
+        texts.append(_changed(texts[-1], rng, 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, shingle_words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == _groups(texts)
+
+
+def test_groups_match_brute_force_around_one_text(spark, monkeypatch):
+    # without first offers, all links must come from the search by differences
+    monkeypatch.setattr(near_duplicates, "_offered", lambda members, turn: spark.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(near_duplicates, "TURNS", 1)
+    monkeypatch.setattr(near_duplicates, "LARGE", 8)
+    rng, base = random.Random(6), _texts(1, words=120)[0]
+    texts = [_changed(base, rng, rng.randrange(1, 16)) for _ in range(250)]
+    texts += [_changed(rng.choice(texts[:250]), rng, rng.randrange(1, 9)) for _ in range(150)]  # copies that share changes
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_duplicates.near_duplicates(docs, shingle_words=2).collect()
-    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    expected = _groups(texts)
+    assert 3 < len(set(expected.values())) < 300
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
 def test_templates_allow_only_marked_changes():
