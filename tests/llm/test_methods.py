@@ -9,7 +9,20 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from canopy.llm import attention, checksums, common, licenses, near_duplicates, personal_data, quality, records, tokens, toxicity, warc
+from canopy.llm import (
+    attention,
+    checksums,
+    common,
+    language_model,
+    licenses,
+    near_duplicates,
+    personal_data,
+    quality,
+    records,
+    tokens,
+    toxicity,
+    warc,
+)
 from canopy.llm.configurations import pack_histogram
 
 
@@ -154,6 +167,15 @@ def test_attention_scores_each_token_once_and_learns():
     assert attention.log_probabilities(learner.weights, inputs, targets).sum() > before / 5
 
 
+def test_attention_learns_from_every_window_of_every_text(spark):
+    texts = [np.arange(k, k + size, dtype="<u2").tobytes() for k, size in ((0, 150), (150, 10), (160, 10), (170, 30))]
+    trained, classes, _ = language_model.train(spark.createDataFrame([(t,) for t in texts], "ids binary"))
+    start = attention.new_weights(np.full(len(trained["embed"]), 1.0))
+    moved = np.abs(trained["embed"] - start["embed"]).max(axis=1) > 0
+    read = np.setdiff1d(np.arange(200), [149, 159, 169, 199])  # no token follows the last of a text
+    assert moved[classes[read]].all()
+
+
 def test_remainder_splits_by_the_id_s_text(spark):
     rows = spark.range(20).select("id", common.remainder("id", 10).alias("r")).collect()
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 10 for r in rows)
