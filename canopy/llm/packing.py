@@ -106,19 +106,21 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed sequences themselves: sequence_id and ids (an array of bytes joined in place order)."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))  # at most a sequence's worth of tokens
-    joined = F.aggregate(parts, F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"]))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    """The packed sequences themselves: sequence_id, ids (bytes joined in place order) and the pieces they hold."""
+    places = ["offset", "length", "doc_id", "piece", "start"]
+    parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))  # at most a sequence's worth of tokens
+    joined = F.aggregate("parts", F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"]))
+    pieces = F.transform("parts", lambda part: F.struct(*(part[name].alias(name) for name in places)))
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", joined.alias("ids"), pieces.alias("pieces"))
 
 
 def pack_texts(documents: DataFrame) -> DataFrame:
-    """Pack whole documents and report the place and a checksum of each piece."""
+    """Pack whole documents: every piece with its token ids and its place."""
     pieces = common.written(cut_documents(documents, tokenizer_file(), SEQUENCE_LENGTH, END_ID), "pieces")
-    placed = pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_LENGTH)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack(pieces, SEQUENCE_LENGTH)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens."""
-    return pack_texts(common.documents(spark, tables_dir))
+    """Place of each piece of all documents in sequences of 1024 tokens, and a checksum of its ids."""
+    packed = pack_texts(common.documents(spark, tables_dir))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -14,6 +14,7 @@ from canopy.llm import (
     personal_data,
     quality,
     records,
+    tokens,
     toxicity,
     warc,
 )
@@ -78,6 +79,19 @@ def test_items_and_pieces(spark, odd, empty):
     assert max(r["offset"] + r["length"] for r in pieces) <= packing.SEQUENCE_LENGTH
 
 
+def test_packed_sequences_hold_all_tokens_of_every_text(spark, odd):
+    _, last = corpus_pipeline.STAGES[-1]
+    rows = last(spark, spark.read.parquet(f"{odd}/documents.parquet"), odd).collect()
+    pieces = [(p["doc_id"], p["start"], r["ids"][4 * p["offset"] :][: 4 * p["length"]]) for r in rows for p in r["pieces"]]
+    found = dict.fromkeys(range(len(TEXTS)), b"")
+    for doc_id, _, ids in sorted(pieces):
+        found[doc_id] += ids
+    end = packing.END_ID.to_bytes(4, "little")
+    assert list(found.values()) == [ids + end for ids in tokens.encoder(tokens.tokenizer_file()).encode(TEXTS)]
+    assert sum(len(r["ids"]) for r in rows) == sum(map(len, found.values()))
+    assert max(len(r["ids"]) for r in rows) == 4 * packing.SEQUENCE_LENGTH
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd, empty):
     assert corpus_pipeline.run(spark, empty).count() == 0
     docs = spark.read.parquet(f"{odd}/documents.parquet")
