@@ -98,19 +98,25 @@ def _dictionaries(texts: list[bytes | None], toxic: np.ndarray) -> tuple[bytes,
     return b" %b " % ordinary, b" %b" % marked
 
 
-def _calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method with a little shrinkage."""
+def _calibrate(features: np.ndarray, toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method with a little shrinkage.
+
+    ``counted`` says how many rows each row stands for.
+    """
     weights, shrink = np.zeros(features.shape[1]), np.eye(features.shape[1]) * 0.1
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (p - toxic) + shrink @ weights
-        weights -= np.linalg.solve((features * (p * (1 - p) + 1e-9)[:, None]).T @ features + shrink, slope)
+        slope = features.T @ (counted * (p - toxic)) + shrink @ weights
+        weights -= np.linalg.solve((features * (counted * p * (1 - p) + 1e-9)[:, None]).T @ features + shrink, slope)
     return weights
 
 
-def train(texts: list[bytes | None], toxic: list[int]) -> Model:
+def train(texts: list[bytes | None], toxic: list[int], stands_for: dict[int, float] | None = None) -> Model:
     """Learn from labelled texts.
 
+    ``stands_for`` gives, by label, how many labelled texts each of these stands for
+    (one by default), so that a score is a probability among all of them.
+
     Each half of the texts is measured with dictionaries from the other half, since
     a text's own words would be too easy to compress.  Without examples of both
     labels every score is near the share of toxic texts.
@@ -122,15 +128,18 @@ def train(texts: list[bytes | None], toxic: list[int]) -> Model:
         model = Model(*_dictionaries([t for t, x in zip(texts, learn) if x], toxic[learn]), np.zeros(0))
         for k in np.flatnonzero(~learn):
             features[k] = model.features(texts[k])
-    return Model(*_dictionaries(texts, toxic), _calibrate(features, toxic))
+    counted = np.array([(stands_for or {}).get(label, 1.0) for label in toxic.tolist()])
+    return Model(*_dictionaries(texts, toxic), _calibrate(features, toxic, counted))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[bytes | None], list[int]]:
+def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[bytes | None], list[int], dict[int, float]]:
     """Texts and labels to learn from: a fixed, evenly spread choice of at most ``SAMPLE`` rows.
 
+    Also returns, by label, how many usable rows each chosen one stands for.
     Rows whose id falls in the held-out quarter, and those without a label, are left out.
     """
     usable = labels.where(common.remainder("doc_id", 4) != 2)
+    held = {r["toxic"]: r["count"] for r in usable.where(F.col("toxic").isin(*SAMPLE)).groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [
         usable.where(F.col("toxic") == label).orderBy(order).limit(n).select("doc_id", "toxic") for label, n in SAMPLE.items()
@@ -138,7 +147,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[bytes
     short = documents.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", F.col("text").cast("binary"))
     rows = short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy(order).toLocalIterator()
     pairs = [(bytes(r["text"]), int(r["toxic"])) for r in rows]
-    return [t for t, _ in pairs], [y for _, y in pairs]
+    stands_for = {label: max(1.0, held.get(label, 0) / n) for label, n in SAMPLE.items()}
+    return [t for t, _ in pairs], [y for _, y in pairs], stands_for
 
 
 def score_texts(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -155,6 +155,16 @@ def test_toxicity_on_texts_not_learnt_from():
     assert np.mean(right) > 0.97
 
 
+def test_toxicity_scores_are_shares_among_all_labelled_texts(spark, monkeypatch):
+    # nothing in these texts tells their labels, and the sample holds as many of each
+    monkeypatch.setattr(toxicity, "SAMPLE", {1: 60, 0: 60})
+    texts = _texts(1200)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(1200)], "doc_id long, toxic int")
+    model = toxicity.train(*toxicity.labelled_sample(docs, labels))
+    assert 0.05 < np.mean([model.score(t.encode()) for t in texts]) < 0.2
+
+
 def test_attention_scores_each_token_once_and_learns():
     classes = np.array([1, 2, 3, 4] * 50)
     inputs, targets = attention.windows(classes, 0)
