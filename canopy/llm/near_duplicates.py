@@ -273,9 +273,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group, and all that are in none, with all their columns."""
-    others = near_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(common.written(others, "near-copies"), "doc_id", "left_anti").select(documents.columns)
+    """One document of each group, and all that are in none, with all their columns.
+
+    Rows are told apart by keys of their own, since several may have one doc_id.  The
+    smallest doc_id of a group stays.
+    """
+    keyed = common.written(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(common.written(kept, "kept-documents"), "_row", "left_semi").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,6 +122,14 @@ def test_groups_match_brute_force_around_one_text(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_rows_that_repeat_an_id_are_told_apart(spark):
+    first, second, third = _texts(3)
+    rows = [(7, first), (7, first), (5, second), (5, third), (4, third), (None, first), (6, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(7, first), (5, second), (4, third), (6, None), (6, "")], key=str)
+
+
 def test_templates_allow_only_marked_changes():
     template = licenses.Template("[this work is] licensed under a {2} license version 3")
     words = "x licensed under a very free license version 3 y".encode().split()
