@@ -24,25 +24,26 @@ def cut_documents(
     """Encode every text, end it with ``end_id``, and cut what is longer than ``capacity``.
 
     Only the first piece of a cut document may be shorter than ``capacity``.
-    Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit).
+    Returns doc_id, piece, start, length and ids: little-endian unsigned integers
+    of 16 bits if they hold the whole vocabulary, else of 32 (see :func:`wide_ids`).
     A null text is empty: one piece that holds the end alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
     )
 
     def cut(batches):
         encode = encoder(tokenizer).encode
+        width = 2 if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for ids, texts in common.text_batches(batches):
             for k in range(0, len(texts), 256):
                 rows = []
                 encoded = encode([t.decode() if t else t for t in texts[k : k + 256]])
                 for doc_id, data in zip(ids[k : k + 256].to_pylist(), encoded):
-                    data += end
-                    total = len(data) // 4
+                    data = np.append(np.frombuffer(data, "<u4"), end_id).astype(f"<u{width}").tobytes()
+                    total = len(data) // width
                     edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                    rows += [(doc_id, n, a, b - a, data[4 * a : 4 * b]) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
+                    rows += [(doc_id, n, a, b - a, data[width * a : width * b]) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
                 yield common.record_batch(schema, *zip(*rows))
 
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column))
@@ -105,13 +106,33 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
+def wide_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ids as little-endian unsigned 32-bit integers; length tells how many each row has.
+
+    Ids are shuffled and stored in as few bytes as they need, and widened last.
+    """
+
+    def widen(batches):
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            lengths, ids = batch.column("length").to_pylist(), batch.column(at).to_pylist()
+            wide = [np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes() for n, i in zip(lengths, ids)]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(wide, pa.binary()))
+
+    return rows.mapInArrow(widen, rows.schema)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed sequences themselves: sequence_id, ids (bytes joined in place order) and the pieces they hold."""
+    """The packed sequences themselves, one per row: sequence_id, ids, length and the pieces they hold.
+
+    ids are all tokens in place order (little-endian unsigned 32-bit).
+    """
     places = ["offset", "length", "doc_id", "piece", "start"]
     parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))  # at most a sequence's worth of tokens
     joined = F.aggregate("parts", F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"]))
     pieces = F.transform("parts", lambda part: F.struct(*(part[name].alias(name) for name in places)))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", joined.alias("ids"), pieces.alias("pieces"))
+    held = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
+    return wide_ids(held.select("sequence_id", joined.alias("ids"), "length", pieces.alias("pieces")))
 
 
 def pack_texts(documents: DataFrame) -> DataFrame:
@@ -122,5 +143,5 @@ def pack_texts(documents: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each piece of all documents in sequences of 1024 tokens, and a checksum of its ids."""
-    packed = pack_texts(common.documents(spark, tables_dir))
+    packed = wide_ids(pack_texts(common.documents(spark, tables_dir)))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
