@@ -113,11 +113,12 @@ def _scan(text: bytes | None, templates: dict[str, list[Template]]) -> tuple:
     places, base = [], set()
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
-        at = plain.find(wanted)
+        at, before, word = plain.find(wanted), 0, 0
         while at >= 0:
-            places.append(plain.count(b" ", 0, at))
+            word += plain.count(b" ", before, at)
+            places.append(word)
             base.add(label)
-            at = plain.find(wanted, at + 1)
+            at, before = plain.find(wanted, at + 1), at
     spans = [
         (label, start, end)
         for label, wordings in templates.items()

@@ -23,7 +23,7 @@ from canopy.llm import common
 #: plain patterns would; possessive repeats and the looks behind only spare attempts
 #: that can't succeed.
 SHAPES = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9][0-9 -]+",  # in a text whose other spaces and hyphens are masked
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
@@ -35,7 +35,9 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone"
 _LOOSE = r"(?<![0-9])[ -]|[ -](?![0-9])"
 #: Names that credentials are given, in front of them.
 SECRET_NAMES = ["password", "passwd", "pwd", "token", "secret", "key", "apikey", "auth", "credential", "bearer"]
-_SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
+_SPAN = "struct<start: int, end: int, value: string, before: string>"
+#: Spans that are collected before they are added to those found earlier in a text.
+_BLOCK = 64
 
 
 def _checked(kind: str, value: Column) -> Column:
@@ -52,6 +54,31 @@ def _checked(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_turn(items: Column, step: Callable[[Column, Column, Column], Column], result: str) -> Column:
+    """What ``step(at, found, block)`` adds to ``found`` for each block of ``items``, from first to last.
+
+    ``step`` returns a struct of the place reached, ``at``, and an array of ``result``, ``found``.  An array
+    that grows by one item at a time is copied each time, so long ones are built from blocks.
+    """
+    none, blocks = F.array().cast(f"array<{result}>"), F.array().cast(f"array<array<{result}>>")
+
+    def add(state: Column, k: Column, items: Column) -> Column:
+        done = step(state["at"], none, F.slice(items, k * _BLOCK + 1, F.lit(_BLOCK)))
+        return _let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["found"], F.array(d["found"])).alias("found")))
+
+    def all_blocks(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), (F.size(items) / _BLOCK).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), blocks.alias("found"))
+        return F.flatten(F.aggregate(numbers, start, lambda state, k: add(state, k, items))["found"])
+
+    return _let(items, all_blocks)
+
+
 def _found(text: Column, kind: str) -> Column:
     """Places of a shape in ``text``, in code points, with the 24 characters before each."""
     searched = F.regexp_replace(text, _LOOSE, "\n") if kind == "card" else text
@@ -67,12 +94,13 @@ def _found(text: Column, kind: str) -> Column:
             start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["gap"], F.lit(24)).alias("before")
         )
         holds = part["value"].isNotNull() & _checked(kind, part["value"])  # only these lengthen the array
-        spans = F.when(holds, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        found = F.when(holds, F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
-    none = F.array().cast(_SPANS)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(HINTS[kind]), spans).otherwise(none)
+    def block(at: Column, found: Column, parts: Column) -> Column:
+        return F.aggregate(parts, F.struct(at.alias("at"), found.alias("found")), add)
+
+    return F.when(text.rlike(HINTS[kind]), _in_turn(parts, block, _SPAN)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _votes(span: Column) -> list[Column]:
@@ -183,21 +211,26 @@ def mask_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     """
     text = F.col(text_column)
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        part = F.when(span["start"] >= state["at"], F.concat(gap, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["parts"], F.array(part)).alias("parts")
-        )
+    def block(at: Column, found: Column, spans: Column) -> Column:
+        # the stretch of text that these spans cover is cut out once, and their gaps from it
+        reach = F.greatest(at, F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0)))
+
+        def add(state: Column, span: Column, stretch: Column) -> Column:
+            gap = F.substring(stretch, state["at"] - at + 1, span["start"] - state["at"])
+            part = F.when(span["start"] >= state["at"], F.concat(gap, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["found"], F.array(part)).alias("found")
+            )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        start = F.struct(at.alias("at"), found.alias("found"))
+        return _let(F.substring(text, at + 1, reach - at), lambda t: F.aggregate(spans, start, lambda a, s: add(a, s, t)))
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+    def all_spans(spans: Column) -> Column:
+        last = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+        return F.concat(F.array_join(_in_turn(spans, block, "string"), ""), F.substring(text, last + 1, F.length(text)))
 
     spans = find_spans(text, learn_secrets(documents, text_column))
-    masked = F.aggregate(spans, start, add, finish)
-    return documents.withColumn(text_column, F.when(text.rlike("[0-9@]"), masked).otherwise(text))
+    return documents.withColumn(text_column, F.when(text.rlike("[0-9@]"), _let(spans, all_spans)).otherwise(text))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

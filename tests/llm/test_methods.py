@@ -153,6 +153,21 @@ def test_personal_data_places(spark):
     assert masked[0] == "é [email]_x [ip] 999.1.1.1 or [card] [phone] password=[secret]" and masked[5] is None
 
 
+def test_personal_data_in_very_long_texts(spark):
+    # made-up addresses: one with very many parts, and very many in one text
+    deep = "a@b" + ".c" * 200_000
+    many = " ".join(f"user{k}@mail.example said" for k in range(50_000))
+    docs = spark.createDataFrame([(1, f"x {deep} y"), (2, many)], "doc_id long, text string").repartition(2)
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked == {1: "x [email] y", 2: " ".join(["[email] said"] * 50_000)}
+
+
+def test_phrases_are_counted_in_long_texts():
+    words = ("under the mit license " * 100_000 + "cc by nc").split()
+    found = licenses._scan(" ".join(words).encode(), {})
+    assert found[:5] == (400_003, 100_001, 0, 400_000, "cc-by-nc,mit")
+
+
 def test_toxicity_on_texts_not_learnt_from():
     # harmless made-up words stand for insults
     rng, texts = random.Random(4), _texts(900)
