@@ -15,4 +15,4 @@ Sub-packages:
 * ``canopy.streaming`` -- Structured Streaming versions of ingestion and scoring
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

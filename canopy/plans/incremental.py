@@ -59,5 +59,5 @@ def merge_in_increments(spark: SparkSession, features: DataFrame, labels: DataFr
 
 def incremental_training_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training lines loaded in two increments split at 2026-07-01 00:00 UTC."""
-    out = job_dir(spark, "incremental_training_merge", tables_dir)
+    out = job_dir(spark, "incremental_training_merge", tables_dir, ["train_lines", "label_lines"])
     return merge_in_increments(spark, train_lines(spark, tables_dir), label_lines(spark, tables_dir), out)

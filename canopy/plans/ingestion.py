@@ -8,7 +8,7 @@ skipped on rerun when complete, so the jobs can be rerun safely after a stop.
 
 Outputs of :func:`ingest_training_tables` (under one folder):
 
-* ``training/``     -- Parquet: batch, line_no, label, c0..c179
+* ``training/``     -- Parquet: batch, line_no, received_at (of the feature file), label, c0..c179
 * ``features/``     -- Parquet: batch, line_no, c0..c179
 * ``labels/``       -- Parquet: batch, line_no, label
 * ``training_csv/`` -- headerless ``label;c0;...;c179`` lines ordered by batch, line_no
@@ -53,7 +53,8 @@ def ingest_training_tables(
     checked = raw_lines.pair_training_lines(features, labels).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_once(spark, paths["training"],
-                   lambda: _columns_from_values(raw_lines.valid_pairs(checked), ["batch", "line_no", "label"]))
+                   lambda: _columns_from_values(
+                       raw_lines.valid_pairs(checked, ["received_at"]), ["batch", "line_no", "received_at", "label"]))
         write_once(spark, paths["quarantine"], lambda: raw_lines.training_rejects(checked))
     finally:
         checked.unpersist()
@@ -75,14 +76,14 @@ def ingest_training_tables(
 
 def ingest_test_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Validate the latest copy of each test batch and write ``test/`` (batch,
-    line_no, c0..c179) and ``quarantine/`` (source ``test``)."""
+    line_no, received_at, c0..c179) and ``quarantine/`` (source ``test``)."""
     paths = {"test": f"{out_dir}/test", "quarantine": f"{out_dir}/quarantine"}
     if all(is_complete(spark, p) for p in paths.values()):
         return paths
     checked = raw_lines.check_feature_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_once(spark, paths["test"], lambda: _columns_from_values(
-            checked.where(F.col("reason").isNull()), ["batch", "line_no"]))
+            checked.where(F.col("reason").isNull()), ["batch", "line_no", "received_at"]))
         write_once(spark, paths["quarantine"], lambda: checked.where(F.col("reason").isNotNull()).select(
             "batch", "line_no", F.lit("test").alias("source"), "reason"))
     finally:
@@ -101,14 +102,14 @@ def training_rows(spark: SparkSession, training_path: str) -> DataFrame:
 
 def ingest_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair, validate and store the training lines; returns the training rows."""
-    out = job_dir(spark, "ingest_training_set", tables_dir)
+    out = job_dir(spark, "ingest_training_set", tables_dir, ["train_lines", "label_lines"])
     paths = ingest_training_tables(spark, train_lines(spark, tables_dir), label_lines(spark, tables_dir), out)
     return training_rows(spark, paths["training"])
 
 
 def ingest_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and store the latest copy of each test batch; returns the test rows."""
-    out = job_dir(spark, "ingest_test_set", tables_dir)
+    out = job_dir(spark, "ingest_test_set", tables_dir, ["test_lines"])
     paths = ingest_test_tables(spark, test_lines(spark, tables_dir), out)
     t = spark.read.parquet(paths["test"])
     return t.select("batch", "line_no", features_array())
@@ -117,8 +118,8 @@ def ingest_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the latest training and test copies that ingestion rejects."""
     train = ingest_training_tables(spark, train_lines(spark, tables_dir), label_lines(spark, tables_dir),
-                                   job_dir(spark, "ingest_training_set", tables_dir))
-    test = ingest_test_tables(spark, test_lines(spark, tables_dir), job_dir(spark, "ingest_test_set", tables_dir))
+                                   job_dir(spark, "ingest_training_set", tables_dir, ["train_lines", "label_lines"]))
+    test = ingest_test_tables(spark, test_lines(spark, tables_dir), job_dir(spark, "ingest_test_set", tables_dir, ["test_lines"]))
     q = spark.read.parquet(train["quarantine"]).unionByName(spark.read.parquet(test["quarantine"]))
     return q.select("source", "batch", "line_no", "reason")
 

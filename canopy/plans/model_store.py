@@ -24,6 +24,11 @@ from canopy.workspace import is_complete, job_dir
 default_ensemble = ensemble_spec_default
 
 
+def models_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the models of these observations are kept; no other table touches them."""
+    return job_dir(spark, "models", tables_dir, ["observations"])
+
+
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
     """The model saved at ``path``, or a new fit saved there first."""
     if is_complete(spark, f"{path}/metadata"):
@@ -44,7 +49,7 @@ def pca_basis(spark: SparkSession, tables_dir: str, part: str = "all") -> PcaBas
     four fifths), fitted once and kept.  Every narrower width is a slice of it:
     Spark's PCA decomposes the full covariance and keeps the first k columns,
     so a slice equals a fit at that width."""
-    path = job_dir(spark, "models", tables_dir) + f"/pca_{part}"
+    path = models_dir(spark, tables_dir) + f"/pca_{part}"
     if is_complete(spark, f"{path}/metadata"):
         return basis_of(PCAModel.load(path))
     vectors = assembler(FEATURES).transform(training_rows(spark, tables_dir, part)).select("features")
@@ -55,28 +60,28 @@ def pca_basis(spark: SparkSession, tables_dir: str, part: str = "all") -> PcaBas
 
 def multiclass_on_observations(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The k 79 multiclass model fitted on all observations."""
-    path = job_dir(spark, "models", tables_dir) + "/multiclass_k79"
+    path = models_dir(spark, tables_dir) + "/multiclass_k79"
     return load_or_fit(spark, path, lambda: fit_multiclass(
         observations(spark, tables_dir), FEATURES, BASE_K, basis=pca_basis(spark, tables_dir)))
 
 
 def ensemble_on_observations(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The default ensemble fitted on all observations."""
-    path = job_dir(spark, "models", tables_dir) + "/ensemble"
+    path = models_dir(spark, tables_dir) + "/ensemble"
     return load_or_fit(spark, path, lambda: fit_ensemble(
         observations(spark, tables_dir), FEATURES, default_ensemble(), basis=pca_basis(spark, tables_dir)))
 
 
 def multiclass_on_training_split(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The k 79 multiclass model fitted on the training four fifths of the observations."""
-    path = job_dir(spark, "models", tables_dir) + "/multiclass_k79_train"
+    path = models_dir(spark, tables_dir) + "/multiclass_k79_train"
     return load_or_fit(spark, path, lambda: fit_multiclass(
         training_rows(spark, tables_dir, "train"), FEATURES, BASE_K, basis=pca_basis(spark, tables_dir, "train")))
 
 
 def ensemble_on_training_split(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The default ensemble fitted on the training four fifths of the observations."""
-    path = job_dir(spark, "models", tables_dir) + "/ensemble_train"
+    path = models_dir(spark, tables_dir) + "/ensemble_train"
     return load_or_fit(spark, path, lambda: fit_ensemble(
         training_rows(spark, tables_dir, "train"), FEATURES, default_ensemble(),
         basis=pca_basis(spark, tables_dir, "train")))

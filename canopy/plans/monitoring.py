@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canopy.functions.labels import served_class
 from canopy.operators import metrics
 from canopy.operators.scorelog import (
     SPECIALIST_COLUMNS,
@@ -428,3 +429,43 @@ def class_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         "served_share": F.col("served") / F.sum("served").over(w),
         "actual_share": F.col("actual") / F.sum("actual").over(w),
     })
+
+
+VERSION_COMPARISON_SQL = _SERVED_SQL + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model_version, batch, line_no
+                                        ORDER BY scored_at DESC, score_id DESC) AS place FROM labeled),
+latest AS (SELECT model_version, batch, line_no, result = label AS correct FROM ranked WHERE place = 1)
+SELECT a.model_version AS version_a, b.model_version AS version_b, count(*)::BIGINT AS lines,
+       count_if(a.correct AND b.correct)::BIGINT AS both_right,
+       count_if(a.correct AND NOT b.correct)::BIGINT AS only_a_right,
+       count_if(b.correct AND NOT a.correct)::BIGINT AS only_b_right,
+       count_if(NOT a.correct AND NOT b.correct)::BIGINT AS none_right
+FROM latest a JOIN latest b ON a.batch = b.batch AND a.line_no = b.line_no AND a.model_version < b.model_version
+GROUP BY ALL
+"""
+
+
+def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two model versions on the labeled lines that both have scored: where are both, one or none right?
+
+    The log is shuffled once, by line.  Each line then says which versions have scored it
+    and which of them were right; as few such combinations exist, pairs are formed from
+    their counts and not per line.  Repeated writes lose no or equal rows to their copies."""
+    log = score_log(spark, tables_dir).where(F.col("label").isNotNull())
+    rows = log.select("batch", "line_no", "model_version", F.struct("scored_at", "score_id").alias("at"),
+                      (served_class() == F.col("label")).alias("right"))
+    latest = rows.repartition("batch", "line_no").groupBy("batch", "line_no", "model_version").agg(
+        F.max_by("right", "at").alias("right"))
+    lines = latest.groupBy("batch", "line_no").agg(
+        F.array_sort(F.collect_list(F.struct("model_version", "right"))).alias("versions"))
+    alike = lines.where(F.size("versions") > 1).groupBy("versions").agg(F.count(F.lit(1)).alias("n"))
+    first = alike.select("n", "versions", F.posexplode("versions").alias("k", "a"))
+    pairs = first.select("n", "a", F.explode(F.slice("versions", F.col("k") + 2, F.size("versions"))).alias("b"))
+
+    def lines_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    a, b = F.col("a.right"), F.col("b.right")
+    return pairs.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b")).agg(
+        F.sum("n").alias("lines"), lines_where(a & b).alias("both_right"), lines_where(a & ~b).alias("only_a_right"),
+        lines_where(b & ~a).alias("only_b_right"), lines_where(~a & ~b).alias("none_right"))

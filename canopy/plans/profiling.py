@@ -154,6 +154,6 @@ def export_labeled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     as exactly the same value."""
     obs = observations(spark, tables_dir)
     lines = obs.select("obs_id", delimited_lines(obs, ["label", *FEATURES]).alias("line"))
-    out = job_dir(spark, "export_labeled_csv", tables_dir) + "/lines"
+    out = job_dir(spark, "export_labeled_csv", tables_dir, ["observations"]) + "/lines"
     lines.orderBy("obs_id").select("line").write.mode("overwrite").text(out)
     return lines

@@ -7,8 +7,8 @@ refitting; a rerun loads the saved model instead of fitting again.
 
 Scoring is a row-wise projection (no shuffle) written once as a Parquet table
 beside the export; the export and the returned rows read that table.  Only the
-export sorts by (batch, line_no) -- in parallel over range partitions -- and
-concatenates into the one result file it calls for.
+export sorts by (batch, line_no), in parallel over range partitions, whose files
+are then copied one after the other into the one result file it calls for.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from canopy.plans.model_store import (
     default_ensemble,
     ensemble_on_observations,
     load_or_fit,
+    models_dir,
     multiclass_on_observations,
 )
 from canopy.sources.tables import FEATURES, label_lines, observations, test_lines, train_lines
@@ -40,14 +41,14 @@ def _scored_once(spark: SparkSession, path: str, build) -> DataFrame:
 
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid test rows (batch, line_no, c0..c179), ingesting them when needed."""
-    paths = ingest_test_tables(spark, test_lines(spark, tables_dir), job_dir(spark, "ingest_test_set", tables_dir))
+    paths = ingest_test_tables(spark, test_lines(spark, tables_dir), job_dir(spark, "ingest_test_set", tables_dir, ["test_lines"]))
     return spark.read.parquet(paths["test"])
 
 
 def score_test_multiclass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every valid test line with the k 79 multiclass model; export the
     predictions as one headerless CSV file in (batch, line_no) order."""
-    out = job_dir(spark, "score_test_multiclass", tables_dir)
+    out = job_dir(spark, "score_test_multiclass", tables_dir, ["observations", "test_lines"])
     scored = _scored_once(spark, f"{out}/scores", lambda: multiclass_on_observations(spark, tables_dir).transform(
         test_rows(spark, tables_dir)).select("batch", "line_no", "prediction"))
     prediction_csv_sink(scored, "prediction", f"{out}/predictions", ["batch", "line_no"], overwrite=True)
@@ -57,7 +58,7 @@ def score_test_multiclass(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_test_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid test line with the base tree, the three specialists and
     the priority override; export ``result`` as one CSV file in line order."""
-    out = job_dir(spark, "score_test_ensemble", tables_dir)
+    out = job_dir(spark, "score_test_ensemble", tables_dir, ["observations", "test_lines"])
     scored = _scored_once(spark, f"{out}/scores", lambda: ensemble_on_observations(spark, tables_dir).transform(
         test_rows(spark, tables_dir)).select("batch", "line_no", *ENSEMBLE_COLUMNS))
     prediction_csv_sink(scored, "result", f"{out}/results", ["batch", "line_no"], overwrite=True)
@@ -70,9 +71,9 @@ def end_to_end_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     training rows, score the test rows and export ``result`` in line order."""
     train_paths = ingest_training_tables(
         spark, train_lines(spark, tables_dir), label_lines(spark, tables_dir),
-        job_dir(spark, "ingest_training_set", tables_dir),
+        job_dir(spark, "ingest_training_set", tables_dir, ["train_lines", "label_lines"]),
     )
-    out = job_dir(spark, "end_to_end_scoring", tables_dir)
+    out = job_dir(spark, "end_to_end_scoring", tables_dir, ["train_lines", "label_lines", "test_lines"])
     training = spark.read.parquet(train_paths["training"])
     model = load_or_fit(spark, f"{out}/ensemble", lambda: fit_ensemble(training, FEATURES, default_ensemble()))
     scored = _scored_once(spark, f"{out}/scores", lambda: model.transform(test_rows(spark, tables_dir)).select(
@@ -90,7 +91,7 @@ def tree_leaf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_model_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted k 79 multiclass tree, one row per node."""
     model = multiclass_on_observations(spark, tables_dir)
-    path = job_dir(spark, "models", tables_dir) + "/multiclass_k79_tree"
+    path = models_dir(spark, tables_dir) + "/multiclass_k79_tree"
     return tree_nodes(spark, model.stages[-1], path)
 
 

@@ -13,6 +13,8 @@ gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,17 @@ def pair_training_lines(features: DataFrame, labels: DataFrame) -> DataFrame:
 
     One row per (batch, line_no) found in either latest copy, with
     ``f_reason`` / ``l_reason`` (``unpaired`` when the other file lacks the
-    line), the parsed ``label`` and ``values``, and ``has_f`` / ``has_l``.
+    line), the parsed ``label`` and ``values``, ``has_f`` / ``has_l``, and when the
+    feature file arrived.
     Both sides are hash-partitioned on (batch, line_no) by their
     de-duplication, so the full outer join adds no further shuffle.
     """
-    f = latest_copies(features).select("batch", "line_no", F.col("text").alias("f_text"))
+    f = latest_copies(features).select("batch", "line_no", "received_at", F.col("text").alias("f_text"))
     lab = latest_copies(labels).select("batch", "line_no", F.col("text").alias("l_text"))
     pairs = check_feature_text(f.join(lab, ["batch", "line_no"], "full"), "f_text", "_f_reason", "values")
     has_f, has_l = F.col("f_text").isNotNull(), F.col("l_text").isNotNull()
     return pairs.select(
-        "batch", "line_no",
+        "batch", "line_no", "received_at",
         has_f.alias("has_f"), has_l.alias("has_l"),
         F.when(has_f & ~has_l, F.lit("unpaired")).otherwise(F.col("_f_reason")).alias("f_reason"),
         F.when(has_l & ~has_f, F.lit("unpaired")).otherwise(label_reason("l_text")).alias("l_reason"),
@@ -63,11 +66,11 @@ def pair_training_lines(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def valid_pairs(checked: DataFrame) -> DataFrame:
-    """Rows of :func:`pair_training_lines` whose two lines are both valid."""
+def valid_pairs(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of :func:`pair_training_lines` whose two lines are both valid, with the columns ``keep`` too."""
     return checked.where(
         F.col("has_f") & F.col("has_l") & F.col("f_reason").isNull() & F.col("l_reason").isNull()
-    ).select("batch", "line_no", "label", "values")
+    ).select("batch", "line_no", *keep, "label", "values")
 
 
 def training_rejects(checked: DataFrame) -> DataFrame:

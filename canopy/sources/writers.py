@@ -7,12 +7,16 @@ rebuilt (overwritten, never appended to) on the next run.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.workspace import is_complete
+from canopy.workspace import delete_own, is_complete
 
 
 def write_once(
@@ -66,12 +70,37 @@ def prediction_csv_sink(df: DataFrame, column: str, path: str, order_by: Sequenc
     ``single_file=False`` range-sorted part files written in parallel (read in
     part-name order they give the same sequence).
 
-    One file takes one task, which sorts only ``column`` and the ordering columns
-    as the last step before it writes them.
+    For one file the same parts are written first, and one task then copies
+    their bytes one after the other: it sorts nothing and holds a few megabytes.
     """
-    if single_file:
-        narrow = df.select(*dict.fromkeys([column, *order_by]))
-        ordered = narrow.repartition(1).sortWithinPartitions(*order_by).select(column)
-    else:
-        ordered = df.orderBy(*order_by).select(column)
-    ordered.write.mode(_mode(overwrite)).option("header", False).csv(path)
+    ordered = df.orderBy(*order_by).select(column)
+    if not single_file:
+        ordered.write.mode(_mode(overwrite)).option("header", False).csv(path)
+        return
+    parts = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex}"
+    ordered.write.option("header", False).csv(parts)
+    try:
+        joined_text(df.sparkSession, parts).write.mode(_mode(overwrite)).text(path)
+    finally:
+        delete_own(df.sparkSession, parts)
+
+
+def joined_text(spark: SparkSession, folder: str, chunk_bytes: int = 4 << 20) -> DataFrame:
+    """The text files of ``folder`` in name order, as rows of many whole lines each, in one partition.
+
+    Written as text, the rows give one file with the lines of all."""
+
+    def read(batches):
+        for batch in batches:
+            for location in batch.column(0).to_pylist():
+                files, name = pafs.FileSystem.from_uri(re.sub("^file:/+", "/", location))
+                found = [f.path for f in files.get_file_info(pafs.FileSelector(name)) if f.base_name.startswith("part-")]
+                for file in sorted(found):
+                    with files.open_input_stream(file, compression=None) as stream:
+                        rest = b""
+                        while data := stream.read(chunk_bytes):
+                            lines, end, rest = (rest + data).rpartition(b"\n")
+                            if end:
+                                yield pa.RecordBatch.from_arrays([pa.array([lines.decode()])], ["value"])
+
+    return spark.createDataFrame([(folder,)], "folder string").coalesce(1).mapInArrow(read, "value string")

@@ -56,6 +56,6 @@ def with_shares(counts: DataFrame) -> DataFrame:
 
 def streaming_class_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served and true class counts and shares per version and month, from the streamed scoring log."""
-    out = job_dir(spark, "streaming_class_mix", tables_dir, follows_new_files=True)
+    out = job_dir(spark, "streaming_class_mix", tables_dir, ["score_log"], follows_new_files=True)
     target = class_mix_stream(spark, score_log_stream(spark, tables_dir, "score_log.parquet"), out)
     return with_shares(read_state(spark, target, MIX_SCHEMA))

@@ -56,7 +56,7 @@ def confusion_count_stream(spark: SparkSession, log: DataFrame, out_dir: str) ->
 
 def streaming_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero confusion cells per model version from the streamed scoring log."""
-    out = job_dir(spark, "streaming_confusion_counts", tables_dir, follows_new_files=True)
+    out = job_dir(spark, "streaming_confusion_counts", tables_dir, ["score_log"], follows_new_files=True)
     target = confusion_count_stream(spark, score_log_stream(spark, tables_dir, "score_log.parquet"), out)
     return read_state(spark, target, COUNTS_SCHEMA)
 

@@ -101,7 +101,7 @@ def score_checked(model: PipelineModel, checked: DataFrame) -> DataFrame:
 
 def streaming_ingest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training lines ingested as a stream; the current training table."""
-    out = job_dir(spark, "streaming_ingest_training", tables_dir, follows_new_files=True)
+    out = job_dir(spark, "streaming_ingest_training", tables_dir, ["train_lines", "label_lines"], follows_new_files=True)
     state = ingest_training_stream(
         spark, raw_line_stream(spark, tables_dir, "train_lines.parquet", "features"),
         raw_line_stream(spark, tables_dir, "label_lines.parquet", "labels"), out)
@@ -110,7 +110,7 @@ def streaming_ingest_training(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_ingest_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test lines ingested as a stream; the current test table."""
-    out = job_dir(spark, "streaming_ingest_test", tables_dir, follows_new_files=True)
+    out = job_dir(spark, "streaming_ingest_test", tables_dir, ["test_lines"], follows_new_files=True)
     state = ingest_test_stream(spark, raw_line_stream(spark, tables_dir, "test_lines.parquet", "test"), out)
     return upsert.test_table(spark, state).select("batch", "line_no", "features")
 
@@ -121,7 +121,7 @@ def streaming_score_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     from canopy.plans.model_store import multiclass_on_observations
 
     model = multiclass_on_observations(spark, tables_dir)
-    out = job_dir(spark, "streaming_score_test", tables_dir, follows_new_files=True)
+    out = job_dir(spark, "streaming_score_test", tables_dir, ["observations", "test_lines"], follows_new_files=True)
     ingest_test_stream(spark, raw_line_stream(spark, tables_dir, "test_lines.parquet", "test"), out, model)
     preds = upsert.read_state(spark, f"{out}/predictions", PREDICTION_STATE_SCHEMA)
     return preds.where(F.col("reason").isNull()).select("batch", "line_no", "received_at", "prediction")

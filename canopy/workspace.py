@@ -9,8 +9,10 @@ it is read from the running session and never invented here.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,40 +27,44 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-#: Tables whose files tell whether a job's input has changed.
-INPUT_TABLES = ["train_lines", "label_lines", "test_lines", "observations", "score_log", "experiments"]
 #: Files that a stream takes at a time.
 FILES_PER_TRIGGER = 1000
 
 
-def job_dir(spark: SparkSession, job: str, tables_dir: str, follows_new_files: bool = False) -> str:
-    """A stable output folder for ``job`` run over the tables in ``tables_dir``.
+def job_dir(spark: SparkSession, job: str, tables_dir: str, tables: Sequence[str],
+            follows_new_files: bool = False) -> str:
+    """A stable output folder for ``job``, which reads ``tables`` in ``tables_dir``.
 
-    The folder name carries a digest of the library version and of the input's
-    path, file names, sizes and modification times.  Rerunning a job on the same
+    The folder name carries a digest of the library version and of the paths,
+    sizes and modification times of these tables' files.  Rerunning a job on the same
     input finds its earlier, complete outputs and skips them; a changed input or
-    another release never sees them.  A stream follows tables that grow by
-    new files, so with ``follows_new_files`` only tables that are a single file,
-    which can't grow other than by being replaced, count with their contents.
+    another release never sees them, and a table that the job doesn't read may grow.
+    A stream follows tables that grow by new files, so with ``follows_new_files``
+    only tables that are a single file, which can't grow other than by being
+    replaced, count with their contents.
     """
     from canopy import __version__
 
     fs, root = _fs_path(spark, tables_dir)
-    seen = [fs.makeQualified(root).toString()]
-    for name in INPUT_TABLES:
+    paths = []
+    for name in sorted(tables):
         path = _fs_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")[1]
-        if not fs.exists(path) or (follows_new_files and fs.getFileStatus(path).isDirectory()):
-            continue
-        files = fs.listFiles(path, True)
-        found = []
-        while files.hasNext():
-            status = files.next()
-            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-        seen += sorted(found)
-    tag = hashlib.sha1("\n".join(seen).encode()).hexdigest()[:12]
+        if fs.exists(path) and not (follows_new_files and fs.getFileStatus(path).isDirectory()):
+            paths.append(path.toString())
+    seen = f"{fs.makeQualified(root).toString()} {sorted(tables)} {_fingerprint(spark, paths)}"
+    tag = hashlib.sha1(seen.encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/canopy-{__version__}/{job}/{root.getName() or 'tables'}-{tag}"
 
 
+def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of all files under ``paths``, which Spark lists and adds up without reading them."""
+    if not paths:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(file)).first()))
+
+
 def stream_path(folder: str, pattern: str) -> str:
     """A path under which a stream finds the files of ``pattern``, or the part files if it names folders.
 
@@ -85,3 +91,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds an output whose write committed (``_SUCCESS``)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run, under a name of its own."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

@@ -88,7 +88,7 @@ def test_test_set(spark, raw, scratch):
     feats, _ = raw
     paths = ingestion.ingest_test_tables(spark, feats, scratch)
     t = spark.read.parquet(paths["test"])
-    assert t.columns == ["batch", "line_no", *FEATURES]
+    assert t.columns == ["batch", "line_no", "received_at", *FEATURES]
     assert sorted((r.batch, r.line_no) for r in t.collect()) == [("A", 1), ("A", 2), ("B", 1), ("B", 3), ("B", 4)]
     q = spark.read.parquet(paths["quarantine"]).collect()
     assert [(r.batch, r.line_no, r.source, r.reason) for r in q] == [("B", 2, "test", "width")]

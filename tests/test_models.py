@@ -146,7 +146,7 @@ def test_scoring_exports_in_line_order(spark, sf001):
     scored = scoring.score_test_ensemble(spark, sf001).orderBy("batch", "line_no").collect()
     from canopy.workspace import job_dir
 
-    files = glob.glob(job_dir(spark, "score_test_ensemble", sf001) + "/results/part-*")
+    files = glob.glob(job_dir(spark, "score_test_ensemble", sf001, ["observations", "test_lines"]) + "/results/part-*")
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.read().splitlines() == [str(r.result) for r in scored]

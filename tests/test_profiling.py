@@ -68,7 +68,7 @@ def test_split_candidates_rank_condition(spark, sf001):
 def test_export_round_trip(spark, sf001):
     lines = profiling.export_labeled_csv(spark, sf001)
     obs = spark.read.parquet(f"{sf001}/observations.parquet").orderBy("obs_id").collect()
-    files = sorted(glob.glob(job_dir(spark, "export_labeled_csv", sf001) + "/lines/part-*"))
+    files = sorted(glob.glob(job_dir(spark, "export_labeled_csv", sf001, ["observations"]) + "/lines/part-*"))
     text = []
     for f in files:
         with open(f) as fh:
