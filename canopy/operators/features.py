@@ -20,13 +20,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.operators.distribution import added_up
+
 ID_COLUMNS = ("obs_id", "row_id", "batch", "line_no", "received_at")
 
 
@@ -93,6 +96,60 @@ def fit_pca(df: DataFrame, k: int, input_col: str = "features") -> PcaBasis:
     return basis_of(PCA(k=k, inputCol=input_col, outputCol="_pca_raw").fit(df), input_col)
 
 
+@dataclass
+class Moments:
+    """Row count, sums and products of columns, which add up over groups of rows.
+
+    They are taken from a fixed ``origin`` near the data, since products of large
+    numbers would hide a small variance."""
+
+    origin: np.ndarray
+    total: np.ndarray  # flat: count, d sums, d x d products
+
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(self.origin, self.total + other.total)
+
+    @property
+    def n(self) -> int:
+        return int(self.total[0])
+
+    def covariance(self) -> np.ndarray:
+        """Sample covariance of the columns."""
+        d = len(self.origin)
+        sums, products = self.total[1 : d + 1], self.total[d + 1 :].reshape(d, d)
+        return (products - np.outer(sums, sums) / self.n) / (self.n - 1)
+
+
+def moments_by(df: DataFrame, columns: Sequence[str], group: str, origin: np.ndarray) -> dict[object, Moments]:
+    """The :class:`Moments` of each ``group`` of rows, in one pass.  The driver gets one per group."""
+    d = len(columns)
+
+    def partial(batches):
+        found: dict = {}
+        for pdf in batches:
+            for key, rows in pdf.groupby(group, dropna=False):
+                x = rows[list(columns)].to_numpy(float) - origin
+                part = np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
+                found[key] = found.get(key, 0) + part
+        if found:
+            yield pd.DataFrame({group: list(found), "moments": [t.tobytes() for t in found.values()]})
+
+    kind = df.schema[group].dataType.simpleString()
+    parts = df.select(group, *columns).mapInPandas(partial, f"{group} {kind}, moments binary")
+    rows = added_up(parts, group, "moments", "float64").collect()
+    return {r[group]: Moments(origin, np.frombuffer(r["moments"]).reshape(1 + d + d * d)) for r in rows}
+
+
+def pca_of_covariance(spark: SparkSession, covariance: np.ndarray, k: int, input_col: str = "features") -> PcaBasis:
+    """The top-``k`` components of rows with this sample covariance, without a pass over them.
+
+    Spark fits them on two rows per column that have the same covariance."""
+    values, vectors = np.linalg.eigh(covariance)
+    half = (vectors * np.sqrt(np.maximum(values, 0) * (len(values) - 0.5))).T
+    rows = [(Vectors.dense(row),) for row in np.vstack([half, -half]).tolist()]
+    return fit_pca(spark.createDataFrame(rows, [input_col]), k, input_col)
+
+
 def projection_array(column: str) -> F.Column:
     """A projection vector as ``array<double>``."""
     return vector_to_array(F.col(column), "float64")

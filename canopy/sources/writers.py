@@ -21,7 +21,7 @@ from canopy.workspace import delete_own, is_complete
 
 def write_once(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], fmt: str = "parquet",
-    **options,
+    partition_by: Sequence[str] = (), **options,
 ) -> bool:
     """Write ``build()`` to ``path`` unless a complete output is already there.
 
@@ -31,7 +31,7 @@ def write_once(
     """
     if is_complete(spark, path):
         return False
-    writer = build().write.mode("overwrite").format(fmt)
+    writer = build().write.mode("overwrite").format(fmt).partitionBy(*partition_by)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save(path)

@@ -34,17 +34,24 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def ingest_training_stream(spark: SparkSession, features: DataFrame, labels: DataFrame, out_dir: str) -> str:
-    """Process all available feature and label lines into ``out_dir/ingested``.
+    """Process all available feature and label lines into ``out_dir/ingested``, and rejected
+    ones into ``out_dir/quarantine`` as well.
 
     Returns the state folder; see :func:`canopy.streaming.upsert.training_table`."""
-    landing, state = f"{out_dir}/landing", f"{out_dir}/ingested"
+    landing, state, rejected = f"{out_dir}/landing", f"{out_dir}/ingested", f"{out_dir}/quarantine"
 
     def handle(micro: DataFrame, epoch: int) -> None:
         micro = micro.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             upsert.land(micro, landing, str(epoch))
             touched = upsert.touched_batches(micro)
-            upsert.replace_batches(upsert.rebuild_training(upsert.read_landing(spark, landing, touched)), state)
+            rebuilt = upsert.rebuild_training(upsert.read_landing(spark, landing, touched))
+            rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                upsert.replace_batches(rebuilt, state)
+                upsert.replace_quarantine(upsert.training_rejects(rebuilt), touched, rejected)
+            finally:
+                rebuilt.unpersist()
         finally:
             micro.unpersist()
 
@@ -54,9 +61,9 @@ def ingest_training_stream(spark: SparkSession, features: DataFrame, labels: Dat
 
 def ingest_test_stream(spark: SparkSession, lines: DataFrame, out_dir: str,
                        model: PipelineModel | None = None) -> str:
-    """Process all available test lines into ``out_dir/ingested``; with a
-    ``model``, also keep one current prediction per valid line in
-    ``out_dir/predictions``."""
+    """Process all available test lines into ``out_dir/ingested``, and rejected
+    ones into ``out_dir/quarantine`` as well; with a ``model``, also keep one current
+    prediction per valid line in ``out_dir/predictions``."""
     landing, state, predictions = f"{out_dir}/landing", f"{out_dir}/ingested", f"{out_dir}/predictions"
 
     def handle(micro: DataFrame, epoch: int) -> None:
@@ -65,13 +72,12 @@ def ingest_test_stream(spark: SparkSession, lines: DataFrame, out_dir: str,
             upsert.land(micro, landing, str(epoch))
             touched = upsert.touched_batches(micro)
             rebuilt = upsert.rebuild_test(upsert.read_landing(spark, landing, touched))
-            if model is None:
-                upsert.replace_batches(rebuilt, state)
-                return
             rebuilt = rebuilt.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 upsert.replace_batches(rebuilt, state)
-                upsert.replace_batches(score_checked(model, rebuilt), predictions)
+                upsert.replace_quarantine(upsert.test_rejects(rebuilt), touched, f"{out_dir}/quarantine")
+                if model is not None:
+                    upsert.replace_batches(score_checked(model, rebuilt), predictions)
             finally:
                 rebuilt.unpersist()
         finally:
@@ -125,3 +131,16 @@ def streaming_score_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_test_stream(spark, raw_line_stream(spark, tables_dir, "test_lines.parquet", "test"), out, model)
     preds = upsert.read_state(spark, f"{out}/predictions", PREDICTION_STATE_SCHEMA)
     return preds.where(F.col("reason").isNull()).select("batch", "line_no", "received_at", "prediction")
+
+
+def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training, label and test lines ingested as streams; the lines rejected so far.
+
+    A line leaves the quarantine when a newer file of its batch mends it or brings its partner."""
+    out = job_dir(spark, "streaming_quarantine", tables_dir, ["train_lines", "label_lines", "test_lines"],
+                  follows_new_files=True)
+    ingest_training_stream(spark, raw_line_stream(spark, tables_dir, "train_lines.parquet", "features"),
+                           raw_line_stream(spark, tables_dir, "label_lines.parquet", "labels"), f"{out}/training")
+    ingest_test_stream(spark, raw_line_stream(spark, tables_dir, "test_lines.parquet", "test"), f"{out}/test")
+    found = [upsert.quarantine(spark, f"{out}/{part}/quarantine") for part in ("training", "test")]
+    return found[0].unionByName(found[1])

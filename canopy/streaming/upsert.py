@@ -12,8 +12,11 @@ partition overwrite.
 The state table keeps one row for *every* line of a batch's latest copy --
 valid or rejected, with its reason -- so a rebuilt batch always has rows and
 always replaces its partition; rows of an older copy can never survive a newer
-one.  Readers select valid rows (the training or test table) or rejected rows
-(the quarantine).
+one.  Readers select valid rows (the training or test table).
+
+The **quarantine** is a table of its own, replaced batch by batch in the same way.  It
+holds the rejected lines alone and a row without a reason for every rebuilt
+batch, so that a batch whose lines have all been mended still replaces its partition.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ TRAINING_STATE_SCHEMA = (
     "line_no bigint, has_f boolean, has_l boolean, f_reason string, l_reason string, "
     "label double, values array<double>, batch string"
 )
+QUARANTINE_SCHEMA = "line_no bigint, source string, reason string, batch string"
 TEST_STATE_SCHEMA = "line_no bigint, received_at timestamp, reason string, values array<double>, batch string"
 
 
@@ -93,10 +97,6 @@ def training_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return raw_lines.valid_pairs(s).select("batch", "line_no", "label", F.col("values").alias("features"))
 
 
-def training_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    return raw_lines.training_rejects(read_state(spark, state_dir, TRAINING_STATE_SCHEMA))
-
-
 def test_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Valid test lines of the state table: batch, line_no, received_at, features."""
     s = read_state(spark, state_dir, TEST_STATE_SCHEMA)
@@ -104,6 +104,24 @@ def test_table(spark: SparkSession, state_dir: str) -> DataFrame:
                                                     F.col("values").alias("features"))
 
 
-def test_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    s = read_state(spark, state_dir, TEST_STATE_SCHEMA)
-    return s.where(F.col("reason").isNotNull()).select("batch", "line_no", F.lit("test").alias("source"), "reason")
+def training_rejects(checked: DataFrame) -> DataFrame:
+    """Quarantine rows of :func:`rebuild_training`'s result."""
+    return raw_lines.training_rejects(checked)
+
+
+def test_rejects(checked: DataFrame) -> DataFrame:
+    """Quarantine rows of :func:`rebuild_test`'s result."""
+    return checked.where(F.col("reason").isNotNull()).select("batch", "line_no", F.lit("test").alias("source"), "reason")
+
+
+def replace_quarantine(rejects: DataFrame, touched: DataFrame, quarantine_dir: str) -> None:
+    """Replace the quarantine of the ``touched`` batches with ``rejects``; that of others stays."""
+    columns = ["line_no", "source", "reason", "batch"]
+    marks = touched.select(*[F.lit(None).alias(c) for c in columns[:3]], "batch")
+    replace_batches(rejects.select(*columns).unionByName(marks), quarantine_dir)
+
+
+def quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Rejected lines of the latest copies: source, batch, line_no, reason."""
+    rows = read_state(spark, quarantine_dir, QUARANTINE_SCHEMA)
+    return rows.where(F.col("reason").isNotNull()).select("source", "batch", "line_no", "reason")

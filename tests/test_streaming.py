@@ -68,6 +68,8 @@ def test_streaming_training_with_restart(spark, sf001, shuffled_sources, scratch
     got = upsert.training_table(spark, out + "/ingested")
     want = ingestion.ingest_training_set(spark, sf001)
     assert _same(got, want, ["batch", "line_no", "label", "features"])
+    rejected = ingestion.rejected_lines(spark, sf001).where("source <> 'test'")
+    assert _same(upsert.quarantine(spark, out + "/quarantine"), rejected, ["source", "batch", "line_no", "reason"])
     # A rerun with nothing new changes nothing.
     ingest.ingest_training_stream(
         spark, ingest.raw_line_stream(spark, src, "train-*.parquet", "features", 1),
@@ -89,10 +91,35 @@ def test_streaming_test_lines_and_scores(spark, sf001, shuffled_sources, scratch
         ingest.ingest_test_stream(spark, ingest.raw_line_stream(spark, src, "test-*.parquet", "test", 2), out, model)
     got = upsert.test_table(spark, out + "/ingested")
     assert _same(got, ingestion.ingest_test_set(spark, sf001), ["batch", "line_no", "features"])
+    rejected = ingestion.rejected_lines(spark, sf001).where("source = 'test'")
+    assert _same(upsert.quarantine(spark, out + "/quarantine"), rejected, ["source", "batch", "line_no", "reason"])
     preds = spark.read.schema(ingest.PREDICTION_STATE_SCHEMA).parquet(out + "/predictions").where("reason IS NULL")
     assert _same(preds, score_test_multiclass(spark, sf001), ["batch", "line_no", "prediction"])
 
 
+def test_quarantine_follows_every_increment(spark, scratch):
+    # made-up deliveries: (source, batch, line, text, day), and what is in quarantine after each
+    good = ";".join(["1"] * 180)
+    steps = [
+        ([("f", "a", 1, good, 1), ("f", "a", 2, "1;2", 1)], {("features", 1, "unpaired"), ("features", 2, "unpaired")}),
+        ([("l", "a", 1, "3", 1), ("l", "a", 2, "3", 1), ("l", "a", 3, "3", 1)],
+         {("features", 2, "width"), ("labels", 3, "unpaired")}),
+        ([("f", "a", 1, good, 2), ("f", "a", 2, good, 2), ("f", "a", 3, good, 2)], set()),  # all are mended
+        ([("f", "a", 1, "x", 1)], set()),  # an older copy comes late
+        ([("l", "a", 1, "9", 3)], {("features", 2, "unpaired"), ("features", 3, "unpaired"), ("labels", 1, "not_class")}),
+    ]
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for number, (lines, expected) in enumerate(steps):
+        rows = [(s, b, n, t, dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc)) for s, b, n, t, day in lines]
+        arrived = spark.createDataFrame(rows, "source string, batch string, line_no long, text string, received_at timestamp")
+        for source in ("f", "l"):
+            _drop_files(arrived.where(F.col("source") == source).drop("source"), src, f"{source}{number}", 1, ["line_no"])
+        ingest.ingest_training_stream(spark, ingest.raw_line_stream(spark, src, "f*.parquet", "features"),
+                                      ingest.raw_line_stream(spark, src, "l*.parquet", "labels"), out)
+        found = upsert.quarantine(spark, f"{out}/quarantine").collect()
+        assert {(r.source, r.line_no, r.reason) for r in found} == expected and len(found) == len(expected)
+
+
 def test_streaming_confusion_counts_drop_late_repeats(spark, sf001, scratch):
     import shutil
 
