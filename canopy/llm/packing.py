@@ -25,7 +25,7 @@ def cut_documents(
 
     Only the first piece of a cut document may be shorter than ``capacity``.
     Returns doc_id, piece, start, length and ids: little-endian unsigned integers
-    of 16 bits if they hold the whole vocabulary, else of 32 (see :func:`wide_ids`).
+    of 16 bits if they hold the whole vocabulary, else of 32.  They are shuffled like that and widened last.
     A null text is empty: one piece that holds the end alone.
     """
     schema = pa.schema(
@@ -68,11 +68,19 @@ def _places(configurations: list[Configuration]) -> dict[int, tuple[np.ndarray,
     return {length: tuple(np.array(x, np.int64) for x in zip(*rows)) for length, rows in places.items()}
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def _wide(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with its ids as little-endian unsigned 32-bit integers; length tells how many each row has."""
+    at = batch.schema.get_field_index("ids")
+    lengths, ids = batch.column("length").to_pylist(), batch.column(at).to_pylist()
+    wide = [np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes() for n, i in zip(lengths, ids)]
+    return batch.set_column(at, batch.schema.field(at), pa.array(wide, pa.binary()))
+
+
+def pack(pieces: DataFrame, capacity: int, wide: bool = False) -> DataFrame:
     """Give every row of ``pieces`` a place, in as few sequences as possible.
 
     Takes doc_id, piece and length (1 to ``capacity``) and any further columns,
-    and adds sequence_id and offset.  The driver sees only how many pieces each
+    and adds sequence_id and offset.  ``wide`` returns the column ids with 32 bits per token.  The driver sees only how many pieces each
     length has.  Pieces of one length are interchangeable, so a piece's number
     among them decides its place; equal rows get different numbers.
     """
@@ -91,6 +99,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                 times, slot = np.divmod(numbers[rows] - first[at], per_sequence[at])
                 sequence[rows], offset[rows] = sequences[at] + times, offsets[at] + slot * length
             kept = batch.select([n for n in batch.schema.names if n != "_number"])
+            kept = _wide(kept) if wide else kept
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(sequence), pa.array(offset)], [*kept.schema.names, "sequence_id", "offset"]
             )
@@ -106,22 +115,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def wide_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with their ids as little-endian unsigned 32-bit integers; length tells how many each row has.
-
-    Ids are shuffled and stored in as few bytes as they need, and widened last.
-    """
-
-    def widen(batches):
-        for batch in batches:
-            at = batch.schema.get_field_index("ids")
-            lengths, ids = batch.column("length").to_pylist(), batch.column(at).to_pylist()
-            wide = [np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes() for n, i in zip(lengths, ids)]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(wide, pa.binary()))
-
-    return rows.mapInArrow(widen, rows.schema)
-
-
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed sequences themselves, one per row: sequence_id, ids, length and the pieces they hold.
 
@@ -132,16 +125,17 @@ def sequences(packed: DataFrame) -> DataFrame:
     joined = F.aggregate("parts", F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"]))
     pieces = F.transform("parts", lambda part: F.struct(*(part[name].alias(name) for name in places)))
     held = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
-    return wide_ids(held.select("sequence_id", joined.alias("ids"), "length", pieces.alias("pieces")))
+    found = held.select("sequence_id", joined.alias("ids"), "length", pieces.alias("pieces"))
+    return found.mapInArrow(lambda batches: map(_wide, batches), found.schema)
 
 
-def pack_texts(documents: DataFrame) -> DataFrame:
+def pack_texts(documents: DataFrame, wide: bool = False) -> DataFrame:
     """Pack whole documents: every piece with its token ids and its place."""
     pieces = common.written(cut_documents(documents, tokenizer_file(), SEQUENCE_LENGTH, END_ID), "pieces")
-    return pack(pieces, SEQUENCE_LENGTH)
+    return pack(pieces, SEQUENCE_LENGTH, wide)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each piece of all documents in sequences of 1024 tokens, and a checksum of its ids."""
-    packed = wide_ids(pack_texts(common.documents(spark, tables_dir)))
+    packed = pack_texts(common.documents(spark, tables_dir), wide=True)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
