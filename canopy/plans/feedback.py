@@ -14,13 +14,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.labels import served_class
 from canopy.operators.models import fit_ensemble
 from canopy.plans.ingestion import INGEST_TEST_SET_SQL, features_array
 from canopy.plans.model_store import default_ensemble, ensemble_on_observations, load_or_fit, models_dir
 from canopy.plans.scoring import ENSEMBLE_COLUMNS, score_test_ensemble, test_rows
-from canopy.plans.training import accuracy_report
+from canopy.plans.training import accuracy_report, recall_by_model
 from canopy.sources.tables import FEATURES, observations, score_log
-from canopy.sources.writers import write_once
+from canopy.sources.writers import prediction_csv_sink, write_once
 from canopy.workspace import exists, job_dir
 
 LINE = ["batch", "line_no"]
@@ -117,6 +118,36 @@ def score_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog.select(*entry, "reason").join(kept, entry).select(*LINE, "reason", *ENSEMBLE_COLUMNS)
 
 
+CURRENT_PREDICTIONS_SQL = f"""
+WITH parsed AS ({INGEST_TEST_SET_SQL}),
+latest AS (SELECT batch, max(received_at) AS received_at FROM test_lines GROUP BY batch),
+ranked AS (SELECT s.*, row_number() OVER (PARTITION BY s.batch, line_no ORDER BY scored_at DESC, score_id DESC) AS place,
+                  CASE WHEN prediction4 = 0 THEN 4.0 WHEN prediction0 = 0 THEN 0.0
+                       WHEN prediction3 = 0 THEN 3.0 ELSE prediction END AS result
+           FROM score_log s JOIN latest ON s.batch = latest.batch AND s.scored_at >= latest.received_at)
+SELECT parsed.batch, parsed.line_no, result, model_version, scored_at
+FROM parsed LEFT JOIN ranked ON parsed.batch = ranked.batch AND parsed.line_no = ranked.line_no AND place = 1
+"""
+
+
+def current_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class now in force for every valid test line: its latest score that is no older than its file.
+
+    Also writes the classes as one CSV file in line order, with an empty line where there is none.
+    A score that is older than the file can't be the latest of those that count, so each line's
+    latest score is found first, from the log alone, and then compared with the file."""
+    log = score_log(spark, tables_dir).withColumn("result", served_class())
+    score = F.struct("scored_at", "score_id", "result", "model_version")
+    last = log.groupBy(*LINE).agg(F.max_by(score, F.struct("scored_at", "score_id")).alias("last"))
+    lines = test_rows(spark, tables_dir).select(*LINE, "received_at").join(last, LINE, "left")
+    counts = F.col("last.scored_at") >= F.col("received_at")
+    columns = [F.when(counts, F.col(f"last.{c}")).alias(c) for c in ("result", "model_version", "scored_at")]
+    out = job_dir(spark, "current_predictions", tables_dir, ["test_lines", "score_log"])
+    current = lines.select(*LINE, *columns)
+    prediction_csv_sink(current, "result", f"{out}/results", LINE, overwrite=True)
+    return current
+
+
 # ---------------------------------------------------------------- retraining
 
 
@@ -150,17 +181,6 @@ def retrained_ensemble(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return load_or_fit(spark, path, lambda: fit_ensemble(training, FEATURES, default_ensemble()))
 
 
-def recall_by_model(scored: DataFrame) -> DataFrame:
-    """Per model and true class, from rows of model, label and result: support, correct, recall,
-    and the model's accuracy over all classes."""
-    right = F.col("label") == F.col("result")
-    counts = scored.groupBy("model", "label").agg(
-        F.count(F.lit(1)).alias("support"), F.count_if(right).alias("correct"))
-    totals = counts.groupBy("model").agg((F.sum("correct") / F.sum("support")).alias("accuracy"))
-    return counts.join(totals, "model").select(
-        "model", "label", "support", "correct", (F.col("correct") / F.col("support")).alias("recall"), "accuracy")
-
-
 def retrain_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit the ensemble with the test lines labeled since, and compare it with the current one on held-out lines."""
     held = labeled_lines(spark, tables_dir).where(held_out())

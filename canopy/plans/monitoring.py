@@ -469,3 +469,37 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b")).agg(
         F.sum("n").alias("lines"), lines_where(a & b).alias("both_right"), lines_where(a & ~b).alias("only_a_right"),
         lines_where(b & ~a).alias("only_b_right"), lines_where(~a & ~b).alias("none_right"))
+
+
+LEARNED_OVERRIDE_SQL = _SERVED_SQL + """,
+known AS (SELECT * FROM labeled WHERE prediction4 IS NOT NULL AND prediction0 IS NOT NULL AND prediction3 IS NOT NULL),
+counts AS (SELECT model_version, prediction, prediction4, prediction0, prediction3, result AS rule_class, label,
+                  count_if(line_no % 5 <> 0) AS learn, count_if(line_no % 5 = 0) AS test FROM known GROUP BY ALL),
+learned AS (SELECT * EXCLUDE (label, learn, test), sum(learn)::BIGINT AS learn_rows,
+                   CASE WHEN sum(learn) > 0 THEN arg_max(label, learn * 10 - label) ELSE any_value(rule_class) END AS learned_class,
+                   sum(test)::BIGINT AS test_rows FROM counts GROUP BY ALL)
+SELECT learned.*, coalesce(sum(test) FILTER (WHERE label = learned.rule_class), 0)::BIGINT AS rule_correct,
+       coalesce(sum(test) FILTER (WHERE label = learned_class), 0)::BIGINT AS learned_correct
+FROM learned JOIN counts USING (model_version, prediction, prediction4, prediction0, prediction3) GROUP BY ALL
+"""
+
+
+def learned_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per combination of model outputs: the class that the fixed override serves, the class that was
+    most often true on four fifths of the lines, and how often each is right on the other fifth."""
+    outputs = ["model_version", "prediction", *SPECIALIST_COLUMNS]
+    known = labeled_served(score_log(spark, tables_dir).dropna(subset=SPECIALIST_COLUMNS), ["line_no"])
+    tested = F.pmod("line_no", F.lit(5)) == 0
+    # A handful of counts per combination is all that is left of the log.
+    counts = known.groupBy(*outputs, F.col("result").alias("rule_class"), "label").agg(
+        F.count_if(~tested).alias("learn"), F.count_if(tested).alias("test"))
+    combined = counts.groupBy(*outputs, "rule_class").agg(
+        F.sum("learn").alias("learn_rows"), F.max_by("label", F.struct("learn", -F.col("label"))).alias("most"),
+        F.sum("test").alias("test_rows"), F.map_from_entries(F.collect_list(F.struct("label", "test"))).alias("tests"))
+    combined = combined.withColumn("learned_class", F.when(F.col("learn_rows") > 0, F.col("most")).otherwise(F.col("rule_class")))
+
+    def correct(served: str) -> F.Column:
+        return F.coalesce(F.try_element_at("tests", F.col(served)), F.lit(0)).alias(served.replace("class", "correct"))
+
+    return combined.select(*outputs, "rule_class", "learn_rows", "learned_class", "test_rows",
+                           correct("rule_class"), correct("learned_class"))

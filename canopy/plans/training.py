@@ -12,6 +12,7 @@ every row, or one-vs-rest outcome counts.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from canopy.operators.models import (
     Specialist,
     run_concurrently,
 )
-from canopy.operators.trees import fit_tree
+from canopy.operators.trees import DEFAULT_BINS, DEFAULT_DEPTH, SEED, declare_classes, fit_tree, tree_classifier
 from canopy.sources.tables import FEATURES, experiments, observations
 
 BASE_K = 79
@@ -48,6 +49,17 @@ def accuracy_report(scored: DataFrame, label: str = "label", prediction: str = "
     )
 
 
+def recall_by_model(scored: DataFrame) -> DataFrame:
+    """Per model and true class, from rows of model, label and result: support, correct, recall,
+    and the model's accuracy over all classes."""
+    right = F.col("label") == F.col("result")
+    counts = scored.groupBy("model", "label").agg(
+        F.count(F.lit(1)).alias("support"), F.count_if(right).alias("correct"))
+    totals = counts.groupBy("model").agg((F.sum("correct") / F.sum("support")).alias("accuracy"))
+    return counts.join(totals, "model").select(
+        "model", "label", "support", "correct", (F.col("correct") / F.col("support")).alias("recall"), "accuracy")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -243,13 +255,47 @@ def pca_k_holdout_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("chosen", F.row_number().over(best) == 1)
 
 
+def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and accuracy of four kinds of model on the held-out fifth, all on the same 79 projections.
+
+    tree: the multiclass tree.  weighted_tree: the same, with classes of equal total weight.  forest: 100
+    trees on resampled rows with 9 random inputs at a split.  linear: multinomial logistic regression
+    on scaled inputs with a small penalty."""
+    train, held = holdout_split(observations(spark, tables_dir))
+    feats = FittedFeatures(train, FEATURES, [BASE_K], basis=_basis(spark, tables_dir, "train"))
+    inputs = f"pca{BASE_K}"
+    try:
+        sizes = feats.projected.groupBy("label").agg((1 / F.count(F.lit(1))).alias("weight"))
+        rows = declare_classes(feats.projected.join(F.broadcast(sizes), "label"), "label", NUM_CLASSES)  # five rows
+
+        def named(estimator, name: str):
+            return estimator.setPredictionCol(name).setProbabilityCol(f"p_{name}").setRawPredictionCol(f"r_{name}")
+
+        forest = RandomForestClassifier(labelCol="label", featuresCol=inputs, numTrees=100, maxDepth=DEFAULT_DEPTH,
+                                        maxBins=DEFAULT_BINS, featureSubsetStrategy="9", seed=SEED)
+        # Spark halves the penalty: half of 0.01 times the squared coefficients.
+        linear = LogisticRegression(labelCol="label", featuresCol=inputs, family="multinomial", regParam=0.01, maxIter=200)
+        kinds = {
+            "tree": tree_classifier("label", inputs),
+            "weighted_tree": tree_classifier("label", inputs).setWeightCol("weight"),
+            "forest": forest,
+            "linear": linear,
+        }
+        models = run_concurrently([lambda n=n, e=e: named(e, n).fit(rows) for n, e in kinds.items()])
+    finally:
+        feats.release()
+    scored = PipelineModel([feats.assembler, *feats.pca_stages, *models]).transform(held)
+    results = F.explode(F.create_map(*[c for n in kinds for c in (F.lit(n), F.col(n))])).alias("model", "result")
+    return recall_by_model(scored.select("label", results))
+
+
 def ensemble_spec_default() -> EnsembleSpec:
     """Base tree at k 79; specialists for classes 4, 0, 3 at k 165, 100, 140 (override order)."""
     return EnsembleSpec(BASE_K, 5, (Specialist(4.0, 165), Specialist(0.0, 100), Specialist(3.0, 140)))
 
 
 __all__ = [
-    "accuracy_report", "ensemble_holdout_evaluation", "ensemble_holdout_specialists", "ensemble_training_run",
+    "accuracy_report", "classifier_comparison", "ensemble_holdout_evaluation", "ensemble_holdout_specialists", "ensemble_training_run",
     "holdout_evaluation",
     "holdout_split", "multiclass_training_run", "one_vs_rest_training_run", "pca_k_holdout_search",
     "run_experiments",

@@ -72,13 +72,16 @@ def prediction_csv_sink(df: DataFrame, column: str, path: str, order_by: Sequenc
 
     For one file the same parts are written first, and one task then copies
     their bytes one after the other: it sorts nothing and holds a few megabytes.
+    A null is an empty line there.
     """
     ordered = df.orderBy(*order_by).select(column)
     if not single_file:
         ordered.write.mode(_mode(overwrite)).option("header", False).csv(path)
         return
     parts = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex}"
-    ordered.write.option("header", False).csv(parts)
+    # The CSV writer would leave empty lines out.
+    line = F.when(F.col(column).isNotNull(), F.to_csv(F.struct(column))).otherwise("")
+    ordered.select(line).write.text(parts)
     try:
         joined_text(df.sparkSession, parts).write.mode(_mode(overwrite)).text(path)
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from canopy.operators.models import fit_ensemble
 from canopy.plans import feedback, monitoring, scoring
 from canopy.plans.model_store import default_ensemble, ensemble_on_observations
 from canopy.sources.tables import FEATURES
+from canopy.workspace import job_dir
 from tests.compare import assert_same, duck
 
 T = [dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc) for day in range(1, 9)]
@@ -36,6 +38,22 @@ def test_version_comparison_matches_sql(spark, tables):
     assert found.where("both_right + only_a_right + only_b_right + none_right <> lines").count() == 0
 
 
+def test_learned_override_matches_sql(spark, tables):
+    assert_same(monitoring.learned_override(spark, tables), duck(tables, monitoring.LEARNED_OVERRIDE_SQL))
+
+
+def test_current_predictions_match_sql_and_leave_the_backlog_open(spark, tables):
+    found = feedback.current_predictions(spark, tables)
+    assert_same(found, duck(tables, feedback.CURRENT_PREDICTIONS_SQL))
+    backlog = duck(tables, feedback.SCORE_BACKLOG_LINES_SQL)
+    assert found.where("result IS NULL").count() == len(backlog) > 0
+    out = job_dir(spark, "current_predictions", tables, ["test_lines", "score_log"])
+    [file] = glob.glob(f"{out}/results/part-*")
+    with open(file) as lines:
+        expected = ["" if r.result is None else str(r.result) for r in found.orderBy("batch", "line_no").collect()]
+        assert [line.strip('"') for line in lines.read().splitlines()] == expected
+
+
 def test_late_and_conflicting_classes(spark):
     # made-up log rows: a later class wins, one without a time is earliest, ids settle ties
     rows = [

@@ -171,3 +171,18 @@ def test_tree_nodes_are_consistent(spark, sf001):
             left, right = nodes[r.left_child], nodes[r.right_child]
             assert left.depth == right.depth == r.depth + 1
             assert left.rows + right.rows == r.rows
+
+
+def test_kinds_of_classifier_on_the_same_rows(spark, sf001):
+    rows = training.classifier_comparison(spark, sf001).collect()
+    held = spark.read.parquet(f"{sf001}/observations.parquet").where("pmod(obs_id, 5) = 0")
+    support = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
+    models = {r.model for r in rows}
+    assert models == {"tree", "weighted_tree", "forest", "linear"}
+    for model in models:
+        found = {r.label: r for r in rows if r.model == model}
+        assert {label: r.support for label, r in found.items()} == support
+        accuracy = sum(r.correct for r in found.values()) / sum(support.values())
+        assert all(r.accuracy == pytest.approx(accuracy) and r.recall == r.correct / r.support for r in found.values())
+    [tree] = {r.accuracy for r in rows if r.model == "tree"}
+    assert tree == training.holdout_evaluation(spark, sf001).first().accuracy
