@@ -143,9 +143,12 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: str, origin: np.nda
 def pca_of_covariance(spark: SparkSession, covariance: np.ndarray, k: int, input_col: str = "features") -> PcaBasis:
     """The top-``k`` components of rows with this sample covariance, without a pass over them.
 
-    Spark fits them on two rows per column that have the same covariance."""
+    Spark fits them on two rows per column that have the same covariance.  Directions in which
+    nothing varies get a variance far below rounding, so that the decomposition is never of a
+    singular matrix."""
     values, vectors = np.linalg.eigh(covariance)
-    half = (vectors * np.sqrt(np.maximum(values, 0) * (len(values) - 0.5))).T
+    values = np.maximum(values, 1e-15 * values.max(initial=0))
+    half = (vectors * np.sqrt(values * (len(values) - 0.5))).T
     rows = [(Vectors.dense(row),) for row in np.vstack([half, -half]).tolist()]
     return fit_pca(spark.createDataFrame(rows, [input_col]), k, input_col)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.times import utc_month
-from canopy.operators.features import Moments, moments_by, pca_of_covariance
+from canopy.operators.features import Moments, PcaBasis, moments_by, pca_of_covariance
 from canopy.operators.models import fit_multiclass, run_concurrently
 from canopy.plans.ingestion import ingest_training_tables
 from canopy.plans.training import BASE_K
@@ -51,15 +51,16 @@ def backtest(rows: DataFrame, k: int = BASE_K) -> DataFrame:
     moments = moments_by(rows, FEATURES, "month", np.array([m or 0.0 for m in means]))
     months = sorted(moments)
 
-    def test(month: dt.date, earlier: Moments) -> tuple:
-        basis = pca_of_covariance(spark, earlier.covariance(), k)
+    def test(month: dt.date, earlier: Moments, basis: PcaBasis) -> tuple:
         model = fit_multiclass(rows.where(F.col("month") < F.lit(month)), FEATURES, k, basis=basis)
         tested = model.transform(rows.where(F.col("month") == F.lit(month)))
         correct = tested.where("prediction = label").count()
         return month, earlier.n, moments[month].n, correct, correct / moments[month].n
 
     before = [(month, reduce(add, [moments[m] for m in months[:k]])) for k, month in enumerate(months) if k]
-    found = run_concurrently([lambda m=m, e=e: test(m, e) for m, e in before if e.n >= 2], WORKERS)
+    # One after the other: the decomposition library that Spark uses isn't safe for several threads at first.
+    tested = [(month, earlier, pca_of_covariance(spark, earlier.covariance(), k)) for month, earlier in before if earlier.n >= 2]
+    found = run_concurrently([lambda t=t: test(*t) for t in tested], WORKERS)
     return spark.createDataFrame(found, "month date, train_rows long, test_rows long, correct long, accuracy double")
 
 

@@ -58,3 +58,5 @@ def test_months_are_those_of_the_latest_file(spark, sf001):
     found = {r.month: r.n for r in rows.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert found == {m: expected.count(m) for m in set(expected)}
     assert backtest.backtest(rows.limit(0)).count() == 0
+    tested = backtest.backtest(rows).collect()  # early months have fewer rows than features
+    assert min(r.train_rows for r in tested) < len(FEATURES) and sum(r.test_rows for r in tested) < rows.count()
