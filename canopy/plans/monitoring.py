@@ -450,7 +450,7 @@ def version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The log is shuffled once, by line.  Each line then says which versions have scored it
     and which of them were right; as few such combinations exist, pairs are formed from
-    their counts and not per line.  Repeated writes lose no or equal rows to their copies."""
+    their counts and not per line.  Repeated writes count once."""
     log = score_log(spark, tables_dir).where(F.col("label").isNotNull())
     rows = log.select("batch", "line_no", "model_version", F.struct("scored_at", "score_id").alias("at"),
                       (served_class() == F.col("label")).alias("right"))
