@@ -1,13 +1,15 @@
 """Toxic documents, found by how well two dictionaries compress their text.
 
-One dictionary is trained on ordinary text and one on toxic text.  A small window
-that compresses better with the second says something toxic.  How often and how
-much that happens is turned into a probability, calibrated on labelled documents.
+zstandard trains one dictionary on ordinary texts and one on the wording that is typical
+of toxic texts.  A window that compresses better with the second says something toxic.
+Windows of one word tell words apart, and windows of several words find phrases whose
+words are all ordinary.  How often and how much either happens is turned into a
+probability, calibrated on labelled documents.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,20 +22,34 @@ from pyspark.sql import functions as F
 from canopy.llm import common
 from canopy.sources.tables import read_table
 
-#: A window is a word between these two strings.  Both dictionaries hold them, so that
-#: even a short word's window is long enough for its length to tell something.
+#: Words in a long window and between the starts of two, so that any phrase of PHRASE words is whole in one window.
+WINDOW, STRIDE, PHRASE = 8, 5, 4
+#: A window of one word stands between these two strings.  Both dictionaries hold them, so
+#: that even a short word's window is long enough for its length to tell something.
 FRAME = (b" 0123456789abcdef ", b" fedcba9876543210 ")
-#: Savings, in bytes, from which windows are counted.
-STEPS = (1, 2, 3, 4, 5, 6, 8)
+#: Savings, in bytes, from which windows of one word and of several words are counted.
+STEPS, LONG_STEPS = (1, 2, 3, 4, 5, 6, 8), (4, 7, 10)
 #: Labelled documents to learn from, of each label, and the longest text among them in bytes.
 SAMPLE = {1: 3000, 0: 6000}
 SAMPLE_BYTES = 50_000
-#: Bytes of ordinary and of toxic wording in the dictionaries.
-ORDINARY_BYTES, TOXIC_BYTES = 8000, 8000
+#: Bytes of the dictionaries.
+ORDINARY_BYTES, TOXIC_BYTES = 32_768, 8192
+#: How many times as frequent as in ordinary texts typical wording is in toxic ones.
+TYPICAL = 8
 #: Documents with at least this probability are predicted toxic.
 TOXIC_FROM = 0.3
 
 
+def _compressor(content: bytes, level: int, shortest: int) -> Callable[[bytes], bytes]:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        level, dict_size=len(content), source_size=100, min_match=shortest, write_content_size=False, write_dict_id=False
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    if content:
+        dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+
+
 @dataclass
 class Model:
     """Two dictionaries and the weights that turn what they save into a probability."""
@@ -43,59 +59,120 @@ class Model:
     weights: np.ndarray
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "saved"}  # compressors can't be sent
+        return {k: v for k, v in self.__dict__.items() if not k.startswith("saved")}  # compressors can't be sent
 
     @cached_property
-    def saved(self) -> common.WordTable:
+    def saved_by_word(self) -> common.WordTable:
         """By word: the bytes that the toxic dictionary saves over the ordinary one."""
-
-        def with_dictionary(data: bytes):
-            data += b"".join(FRAME)
-            settings = zstandard.ZstdCompressionParameters.from_level(
-                9, dict_size=len(data), source_size=200, min_match=4, write_content_size=False, write_dict_id=False
-            )
-            content = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
-
-        ordinary, toxic = with_dictionary(self.ordinary), with_dictionary(self.toxic)
+        frame = b"".join(FRAME)
+        ordinary, toxic = _compressor(self.ordinary + frame, 9, 4), _compressor(self.toxic + frame, 9, 4)
         return common.WordTable(lambda w: len(ordinary(w.join(FRAME))) - len(toxic(w.join(FRAME))))
 
+    @cached_property
+    def saved_by_window(self) -> Callable[[bytes], int]:
+        """The bytes that a long window saves when the toxic dictionary is added to the ordinary one."""
+        # ordinary wording stands last in both, so that it costs the same in both
+        without, within = _compressor(self.ordinary, 5, 6), _compressor(self.toxic + self.ordinary, 5, 6)
+        return lambda window: len(without(window)) - len(within(window))
+
     def features(self, text: bytes | None) -> list[float]:
-        """How many windows save at least so many bytes, the two largest savings, and the text's length."""
-        saved = np.array([0, 0, *map(self.saved.__getitem__, common.lower_words(text))])
-        at_least = [np.log1p(np.count_nonzero(saved >= n)) for n in STEPS]
-        return [1.0, *at_least, *np.partition(saved, -2)[-2:], np.log1p(len(saved) - 2)]
+        """For both kinds of windows how many save at least so many bytes and the two largest savings; the text's length."""
+        words = common.lower_words(text)
+        found = [1.0, np.log1p(len(words))]
+        for saved, steps in (
+            (map(self.saved_by_word.__getitem__, words), STEPS),
+            (map(self.saved_by_window, _windows(words)), LONG_STEPS),
+        ):
+            saved = np.array([0, 0, *saved])
+            found += [np.log1p(np.count_nonzero(saved >= n)) for n in steps]
+            found += np.maximum(np.partition(saved, -2)[-2:], 0).tolist()
+        return found
 
     def score(self, text: bytes | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.features(text), self.weights), -30, 30))))
 
 
-def _dictionaries(texts: list[bytes | None], toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """Ordinary wording, and words that toxic texts use in many places and ordinary ones don't.
+def _framed(words: list[bytes]) -> bytes:
+    return b" %b " % b" ".join(words)
+
 
-    A place is a word together with the one before it, so that copies of one text
-    don't make its words look typical.
+def _windows(words: list[bytes]) -> list[bytes]:
+    if not words:
+        return []
+    return [_framed(words[k : k + WINDOW]) for k in range(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)]
+
+
+def _distinct(runs: np.ndarray, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run and the number of different values that stand beside it."""
+    _, first = np.unique(common.shingles(np.stack([runs, beside], axis=1).ravel(), 2)[::2], return_index=True)
+    return np.unique(runs[first], return_counts=True)
+
+
+def _typical_wording(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[list[bytes]]:
+    """By toxic text: the words and phrases in it that are typical of such texts, at every place.
+
+    They occur in several toxic texts and after several words, so that copies of one
+    text don't make its words look typical.  A phrase counts only where none of its
+    parts does, which leaves phrases whose words are all ordinary.
     """
-    counts, totals = (Counter(), Counter()), [1, 1]
-    for text, label in zip(texts, toxic):
-        words = common.lower_words(text)
-        counts[label].update(words)
-        totals[label] += len(words)
-    least = max(3, int(toxic.sum()) // 200)
-    rare = 8 * totals[1] / totals[0]  # per place in an ordinary text
-    places = defaultdict(set)
-    wanted = {w for w, n in counts[1].items() if n >= least and n > rare * counts[0][w]}
-    for text, label in zip(texts, toxic):
-        if label:
-            words = common.lower_words(text)
-            for before, word in zip([b"", *words], words):
-                if word in wanted:
-                    places[word].add(before)
-    typical = {w: len(p) for w, p in places.items() if len(p) >= least and len(p) > rare * (counts[0][w] + 1)}
-    # the most useful words stand last, where they are cheapest to refer to
-    ordinary = b" ".join([w for w, _ in counts[0].most_common(ORDINARY_BYTES)][::-1])[-ORDINARY_BYTES:]
-    marked = b" ".join(sorted(typical, key=lambda w: (typical[w], w)))[-TOXIC_BYTES:]
-    return b" %b " % ordinary, b" %b" % marked
+    hashes = common.word_hashes()
+    texts, others = [hashes(words) for words in toxic], [hashes(words) for words in ordinary]
+    least = max(3, len(texts) // 200)
+    rare = TYPICAL * sum(map(len, texts)) / max(1, sum(map(len, others)))  # per place in an ordinary text
+    taken, found = [np.zeros(len(t), bool) for t in texts], [[] for _ in texts]
+    for size in range(1, PHRASE + 1):
+        runs, before, text, start = [], [], [], []
+        for k, words in enumerate(texts):
+            if len(words) >= size:
+                free = np.flatnonzero(~np.lib.stride_tricks.sliding_window_view(taken[k], size).any(axis=1))
+                runs.append(common.shingles(words, size)[free])
+                before.append(np.concatenate([np.zeros(1, np.uint64), words])[free])
+                text.append(np.full(len(free), k))
+                start.append(free)
+        if not runs:
+            break
+        runs, before, text, start = map(np.concatenate, (runs, before, text, start))
+        known, contexts = _distinct(runs, before)
+        spread = np.minimum(contexts, _distinct(runs, text.astype(np.uint64))[1])
+        known, spread = known[spread >= least], spread[spread >= least]
+        elsewhere = np.zeros(len(known), np.int64)
+        for words in others:
+            if len(known) and len(words) >= size:
+                there = common.shingles(words, size)
+                at = np.minimum(np.searchsorted(known, there), len(known) - 1)
+                np.add.at(elsewhere, at[known[at] == there], 1)
+        for place in np.flatnonzero(np.isin(runs, known[spread > rare * (elsewhere + 1)])):
+            k, at = text[place], start[place]
+            if not taken[k][at : at + size].any():
+                taken[k][at : at + size] = True
+                found[k].append(_framed(toxic[k][at : at + size]))
+    return [wording for wording in found if wording]
+
+
+def _trained(samples: list[bytes], size: int) -> bytes:
+    """A dictionary trained by zstandard; the samples themselves where they are too few to train on."""
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(dict.fromkeys(samples))[-size:]
+
+
+def _whole(trained: bytes, wording: set[bytes]) -> bytes:
+    """The wording that a trained dictionary holds, each once where it stood last: training cuts and repeats words."""
+    held = set(trained.split())
+    places = {w: trained.rfind(w) for w in wording if held.issuperset(w.split())}
+    return b"".join(sorted((w for w, at in places.items() if at >= 0), key=lambda w: (places[w], w)))
+
+
+def _dictionaries(texts: list[bytes | None], toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """The dictionaries of ordinary and of toxic wording."""
+    words = [common.lower_words(text) for text in texts]
+    ordinary = [w for w, label in zip(words, toxic) if not label]
+    wording = _typical_wording([w for w, label in zip(words, toxic) if label], ordinary)
+    return (
+        _whole(_trained([_framed(w) for w in ordinary], ORDINARY_BYTES), {_framed([w]) for w in set().union(*ordinary)}),
+        _whole(_trained([b"".join(w) for w in wording], TOXIC_BYTES), set().union(*wording)),
+    )
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray, counted: np.ndarray) -> np.ndarray:
@@ -122,7 +199,7 @@ def train(texts: list[bytes | None], toxic: list[int], stands_for: dict[int, flo
     labels every score is near the share of toxic texts.
     """
     toxic = np.array(toxic, np.int64)
-    features = np.zeros((len(texts), len(STEPS) + 4))
+    features = np.zeros((len(texts), len(STEPS) + len(LONG_STEPS) + 6))
     half = np.arange(len(texts)) % 2 == 0
     for learn in (half, ~half):
         model = Model(*_dictionaries([t for t, x in zip(texts, learn) if x], toxic[learn]), np.zeros(0))
