@@ -27,8 +27,9 @@ MEASURES = {
 }
 #: How many times the middle half's spread a measure may lie outside it.
 REACH = 4.0
-#: Groups with fewer documents take the thresholds of their whole language.
-LEAST_DOCUMENTS = 200
+#: Documents at which a group's own limits count as much as those of its whole language;
+#: the more documents a group has, the more its own limits count.
+HALF_OWN = 200
 
 _SPACE = b" \t\n\r\x0b\x0c"
 _NOT_COUNTED = _SPACE + bytes(range(0x80, 0xC0))  # white space and the later bytes of a code point
@@ -95,6 +96,14 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _limits(sketch: Column, least: float) -> tuple[Column, Column]:
+    """The lowest and highest usual value by a sketch; null for an empty one."""
+    known = F.kll_sketch_get_n_double(sketch) > 0
+    low, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
+    reach = REACH * F.greatest(high - low, F.lit(least))
+    return low - reach, high + reach
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """Lower and upper limit of each measure per lang and source.
 
@@ -107,13 +116,13 @@ def thresholds(measured: DataFrame) -> DataFrame:
     sketches = common.written(sketches, "quality-sketches")
     languages = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     both = sketches.alias("s").join(languages.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-    limits = []
+    own, limits = F.col("n") / (F.col("n") + HALF_OWN), []
     for measure, least in MEASURES.items():
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        known = F.kll_sketch_get_n_double(sketch) > 0
-        low, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(least))
-        limits += [(low - reach).alias(f"{measure}_low"), (high + reach).alias(f"{measure}_high")]
+        of_group, of_language = _limits(F.col(measure), least), _limits(F.col(f"all_{measure}"), least)
+        for side, group, language in zip(("low", "high"), of_group, of_language):
+            # a group in which no text has the measure takes its language's limits
+            blended = F.coalesce(own * group + (1 - own) * language, language)
+            limits.append(blended.alias(f"{measure}_{side}"))
     return both.select(F.col("s.lang").alias("of_lang"), F.col("s.source").alias("of_source"), *limits)
 
 

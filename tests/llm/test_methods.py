@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -138,6 +139,34 @@ def test_templates_allow_only_marked_changes():
     assert template.matches("licensed under a license version 2".encode().split()) == []
 
 
+def _filled(wording: str) -> str:
+    """A template's text without its optional parts, with a name in each replaceable one."""
+    return re.sub(r"\{\d+\}", "Some Holder", re.sub(r"\[[^\]]*\]", "", wording))
+
+
+def test_licence_texts_need_all_their_wording():
+    templates = {label: [licenses.Template(w) for w in wordings] for label, wordings in licenses.TEMPLATES.items()}
+    labels = lambda text: licenses._scan(text.encode(), templates)[5]
+    for label in ("mit", "bsd-2-clause", "bsd-3-clause", "isc"):
+        text = _filled(licenses.TEMPLATES[label][-1])
+        assert labels(f"Words before. {text.upper()}, and after") == label
+        words = text.split()
+        assert labels(" ".join(words[: len(words) // 2])) == ""
+        assert labels(" ".join([*words[:20], "never", *words[20:]])) == ""  # other conditions
+
+
+def test_limits_follow_each_group_s_texts(spark):
+    def rows(source, n, spread, start):
+        # word lengths vary more in one source than in the other
+        return [(start + k, " ".join(["w" * (6 + k % spread)] * 3), "en", source) for k in range(n)]
+
+    texts = rows("even", 2000, 1, 0) + rows("varied", 2000, 12, 2000) + rows("small", 10, 12, 4000)
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    measured = quality.count_features(docs).withColumns(quality._measures())
+    high = {r["of_source"]: r["word_length_high"] for r in quality.thresholds(measured).collect()}
+    assert high["even"] + 5 < high["small"] < high["varied"]
+
+
 def test_unusual_documents_are_rejected_and_others_kept(spark):
     texts = _texts(300) + [t.upper().replace("W", "WORD") for t in _texts(3, seed=5)]
     docs = spark.createDataFrame([(k, t, "en", "web") for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
