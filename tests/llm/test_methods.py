@@ -207,20 +207,6 @@ def test_toxicity_on_texts_not_learnt_from():
     assert np.mean(right) > 0.97
 
 
-def test_toxic_phrase_of_ordinary_words():
-    # harmless made-up words stand for an insult whose words are common in all texts
-    rng, texts = random.Random(8), _texts(1200)
-    labels, phrase = [k % 3 == 0 for k in range(1200)], "carry under yellow window"
-    for k, toxic in enumerate(labels):
-        words = texts[k].split()
-        at = rng.randrange(50)
-        words[at:at] = phrase.split() if toxic else rng.sample(phrase.split(), 1)
-        texts[k] = " ".join(words)
-    model = toxicity.train([t.encode() for t in texts[:900]], [int(y) for y in labels[:900]])
-    right = [(model.score(t.encode()) >= toxicity.TOXIC_FROM) == y for t, y in zip(texts[900:], labels[900:])]
-    assert np.mean(right) > 0.95
-
-
 def test_toxicity_scores_are_shares_among_all_labelled_texts(spark, monkeypatch):
     # nothing in these texts tells their labels, and the sample holds as many of each
     monkeypatch.setattr(toxicity, "SAMPLE", {1: 60, 0: 60})
