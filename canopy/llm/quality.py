@@ -1,8 +1,9 @@
 """Filtering documents by measures that are unusual for their language and source.
 
-What is normal differs between sources, so no cutoff is fixed.  Quantile sketches
-of each measure are built per language and source, and a document is rejected when
-a measure lies far outside the middle half of its own group.
+What is normal differs between sources.  Quantile sketches of each measure are built
+per language and source, and a document is rejected when a measure lies far outside
+the middle half of its own group.  A least spread per measure keeps groups that hardly
+vary from rejecting small departures.
 """
 
 from __future__ import annotations
@@ -108,7 +109,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     """Lower and upper limit of each measure per lang and source.
 
     Sketches merge, so partial ones are built where the rows lie, and those of a
-    language are the merged ones of its sources.
+    language are the merged ones of its sources.  The fewer documents a group has,
+    the closer its limits are to those of its language.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
