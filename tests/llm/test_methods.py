@@ -157,10 +157,10 @@ def test_licence_texts_need_all_their_wording():
 
 def test_limits_follow_each_group_s_texts(spark):
     def rows(source, n, spread, start):
-        # word lengths vary more in one source than in the other
-        return [(start + k, " ".join(["w" * (6 + k % spread)] * 3), "en", source) for k in range(n)]
+        # word lengths vary more in one source than in the other; no quartile lies between two lengths
+        return [(start + k, " ".join(["w" * (6 + 4 * (k % spread))] * 3), "en", source) for k in range(n)]
 
-    texts = rows("even", 2000, 1, 0) + rows("varied", 2000, 12, 2000) + rows("small", 10, 12, 4000)
+    texts = rows("even", 2000, 1, 0) + rows("varied", 2000, 5, 2000) + rows("small", 10, 5, 4000)
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
     measured = quality.count_features(docs).withColumns(quality._measures())
     high = {r["of_source"]: r["word_length_high"] for r in quality.thresholds(measured).collect()}
