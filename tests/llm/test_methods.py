@@ -229,6 +229,27 @@ def test_attention_scores_each_token_once_and_learns():
     assert attention.log_probabilities(learner.weights, inputs, targets).sum() > before / 5
 
 
+def test_attention_slopes_are_those_of_its_log_probabilities():
+    rng = np.random.default_rng(1)
+    shares = rng.dirichlet(np.ones(40))
+    weights = {k: v + rng.normal(0, 0.1, v.shape) for k, v in attention.new_weights(shares).items()}
+    inputs, targets = attention.windows(rng.integers(0, 40, 70), 0)
+    slopes = attention.gradients(weights, inputs, targets)
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        around = [{**weights, name: weights[name].copy()} for _ in range(2)]
+        around[0][name][at] += 1e-5
+        around[1][name][at] -= 1e-5
+        up, down = (attention.log_probabilities(w, inputs, targets).sum() for w in around)
+        assert slope[at] == pytest.approx((down - up) / 2e-5 / 70, rel=1e-4)
+
+
+def test_encoder_splits_punctuation_from_letters():
+    encoder = tokens.Encoder(tokens.tokenizer_file())
+    words = ["w orange", "orange,", "orange!!", "orange###", "orange's", "orange'", "(orange)", "orange.'s", "orange-", "oran\u00e9e$$$."]
+    assert encoder.encode(words + [f"x {w}" for w in words]) == [encoder._plain(w) for w in words + [f"x {w}" for w in words]]
+
+
 def test_attention_learns_from_every_window_of_every_text(spark):
     texts = [np.arange(k, k + size, dtype="<u2").tobytes() for k, size in ((0, 150), (150, 10), (160, 10), (170, 30))]
     trained, classes, _ = language_model.train(spark.createDataFrame([(t,) for t in texts], "ids binary"))
