@@ -45,10 +45,9 @@ _WORDS = 2 * PERMUTATIONS // 64
 
 def _signature(found: np.ndarray, multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the signature's bands, and one bit of each of its values."""
-    parts = [found[k : k + _PART] * multipliers for k in range(0, len(found), _PART)]
-    low = np.minimum.reduce([p.min(axis=1) for p in parts])
-    high = np.maximum.reduce([p.max(axis=1) for p in parts])
-    values = np.stack([low, high], axis=1).ravel()
+    parts = (found[k : k + _PART] * multipliers for k in range(0, len(found), _PART))  # one at a time: each is large
+    low, high = zip(*((p.min(axis=1), p.max(axis=1)) for p in parts))
+    values = np.stack([np.minimum.reduce(low), np.maximum.reduce(high)], axis=1).ravel()
     bits = np.packbits((values >> np.uint64(33) & np.uint64(1)).astype(np.uint8)).view(np.int64)
     bands = values[: len(values) // BAND * BAND].reshape(-1, BAND)
     mixed = np.arange(len(bands), dtype=np.uint64)

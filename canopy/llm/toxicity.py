@@ -166,7 +166,7 @@ def without_toxic(documents: DataFrame, model: Model, text_column: str = "text")
     """The documents that are not predicted toxic, with all their columns."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in common.few_rows(batches):
             texts = batch.column(batch.schema.get_field_index(text_column)).cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array([model.score(t) < TOXIC_FROM for t in texts], pa.bool_()))
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.llm import (
     attention,
@@ -123,6 +126,29 @@ def test_groups_match_brute_force_around_one_text(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_signature_of_a_long_text_takes_little_memory():
+    found, multipliers = np.arange(1, 100_001, dtype=np.uint64), np.arange(1, 321, 2, dtype=np.uint64)[:, None]
+    tracemalloc.start()
+    near_duplicates._signature(found, multipliers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
+
+
+def test_python_functions_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    found = common.written(texts.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r["n"] for r in found) == 200
+    assert max(r["size"] for r in found) < 5_000_000
+    assert spark.conf.get(setting) == before
+
+
 def test_rows_that_repeat_an_id_are_told_apart(spark):
     first, second, third = _texts(3)
     rows = [(7, first), (7, first), (5, second), (5, third), (4, third), (None, first), (6, None), (6, "")]
